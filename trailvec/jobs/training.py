@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailvec.config import checkpoint_root, output_root
 from trailvec.operators import training as tr
-from trailvec.operators.word2vec import train_word2vec
-from trailvec.sources.corpus import read_corpus as corpus_rows, write_corpus as write_corpus_text
+from trailvec.jobs.history import stages as history_stages_of
+from trailvec.operators.word2vec import train_negative_sampling, train_word2vec
+from trailvec.plans.sessions import sessions_from_log
+from trailvec.sources.corpus import corpus_path, read_corpus as corpus_rows, write_corpus as write_corpus_text
+from trailvec.sources.stages import write_stage
 from trailvec.sources.tables import read_table
 from trailvec.sources.vector_files import write_vectors_binary, write_vectors_text
 
@@ -75,3 +80,50 @@ def train_embeddings(spark: SparkSession, data_dir: str, corpus: str = CORPUS, d
     vectors = train_word2vec(sessions, dim, epochs=epochs).checkpoint(eager=True)
     export_vectors(spark, vectors, release, corpus, dim)
     return vectors
+
+
+def train_embeddings_negative_sampling(spark: SparkSession, data_dir: str, corpus: str = CORPUS, dim: int = 100,
+                                       release: str = "r1", epochs: int = 10, batches: int = 4,
+                                       seed: int = 1) -> DataFrame:
+    """Negative-sampling vectors trained in resumable mini-batches; loss per epoch kept with the release.
+
+    The run's state folder is named after its inputs and settings, so a
+    rerun after a stop continues from the last finished batch.
+    """
+    run_key = hashlib.sha1(f"{data_dir}|{corpus}|{dim}|{epochs}|{batches}|{seed}".encode()).hexdigest()[:16]
+    state_dir = f"{output_root(spark)}/releases/release={release}/training/{corpus}-{dim}-{run_key}"
+    checkpoint_root(spark)
+    sessions = read_corpus(spark, data_dir, corpus)
+    vectors, losses = train_negative_sampling(sessions, state_dir, dim=dim, epochs=epochs, batches=batches,
+                                              seed=seed)
+    losses.write.mode("overwrite").parquet(f"{state_dir}/loss_per_epoch")
+    return vectors
+
+
+def build_release(spark: SparkSession, data_dir: str, release: str = "r1", langs: tuple[str, ...] = ("wikidata", "en"),
+                  dims: tuple[int, ...] = (50, 100, 300), min_count: int = 50, token_min_count: int = 50,
+                  epochs: int = 10) -> DataFrame:
+    """One corpus per language and one vector set per language and dimension, as a named release.
+
+    The history stage runs once: the active reader views are written to the
+    release and every language's sessions are built from that table.
+    Corpora are written as gzip text, vectors as text and binary files, and
+    the vector table partitioned by language and dimension.
+    """
+    active = write_stage(spark, history_stages_of(spark, data_dir, min_count).active, release, "active_pageviews")
+    checkpoint_root(spark)
+    parts = []
+    for lang in langs:
+        corpus = sessions_from_log(active, lang).checkpoint(eager=True)
+        write_corpus_text(corpus, corpus_path(spark, release, lang))
+        vocab = tr.build_vocabulary(corpus, token_min_count)
+        for dim in dims:
+            vectors = train_word2vec(corpus, dim, min_count=token_min_count, epochs=epochs, vocab=vocab)
+            vectors = vectors.checkpoint(eager=True)
+            export_vectors(spark, vectors, release, lang, dim)
+            parts.append(vectors.select(F.lit(lang).alias("lang"), F.lit(dim).alias("dim"), "token", "rank",
+                                        "vector"))
+    table = parts[0]
+    for p in parts[1:]:
+        table = table.unionByName(p)
+    return write_stage(spark, table, release, "vectors", partition_by=["lang", "dim"])

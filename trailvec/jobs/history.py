@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trailvec.operators import approx
 from trailvec.operators import pageviews as pv
 from trailvec.operators import sessions as ss
 from trailvec.plans.histories import HistoryStages, history_stages, pack_histories
@@ -209,3 +210,11 @@ SELECT client_ip, user_agent, x_forwarded_for,
        sequence, ts, lang, title, id
 FROM ({ACTIVE_PAGEVIEWS_SQL}) a WHERE ts IS NOT NULL
 """
+
+
+def approx_clients_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_clients_per_item(stages(spark, data_dir).reader_pageviews)
+
+
+def approx_top_items(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    return approx.approx_top_items(stages(spark, data_dir).pageviews, k)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailvec.functions.vectors import is_finite_vector, unit
+from trailvec.operators import approx
 from trailvec.operators import vectors as vx
 from trailvec.operators.neighbours import rank_pairs, score_pairs
 from trailvec.operators.projection import project_pca as pca
@@ -123,3 +124,8 @@ r AS (SELECT *, row_number() OVER (PARTITION BY query
         ORDER BY round(score, 12) DESC, (neighbor = query) DESC, neighbor) AS rn FROM p)
 SELECT query, CAST(rn - 1 AS INTEGER) AS rank, neighbor, score FROM r WHERE rn BETWEEN 2 AND 11
 """
+
+
+def approx_most_similar(spark: SparkSession, data_dir: str, n: int = 10, min_similarity: float = 0.5,
+                        skip: int = 1, probes: int = 8) -> DataFrame:
+    return approx.approx_most_similar(clean_vectors(spark, data_dir), n, min_similarity, skip, probes=probes)

@@ -18,6 +18,10 @@ from trailvec.functions.text import contains_any, title_from_path
 VIEW_COLS = ["sequence", "year", "month", "day", "ts", *CLIENT_COLS]
 HUMAN_COLS = [*VIEW_COLS, "normalized_host", "uri_path", "uri_query"]
 PAGEVIEW_COLS = [*VIEW_COLS, "lang", "title", "id"]
+PAGEVIEW_COLS_SCHEMA = (
+    "sequence bigint, year int, month int, day int, ts timestamp_ntz, client_ip string, user_agent string, "
+    "x_forwarded_for string, lang string, title string, id string"
+)
 
 # Query-string marker of an edit request (also matches 'action=editredlink').
 EDIT_MARKER = "action=edit"

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trailvec.config import checkpoint_root
 from trailvec.operators import approx
 from trailvec.operators import pageviews as pv
 from trailvec.operators import sessions as ss
@@ -97,10 +98,17 @@ def order_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return ss.order_histories(stages(spark, data_dir).active)
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise reader page views in the checkpoint folder: the support count and the support
+    filter both read them, and later stages restart from here after a lost executor."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def packed_histories(spark: SparkSession, data_dir: str, start=START, stop=STOP,
                      min_count: int = MIN_COUNT) -> DataFrame:
     """Packed histories, not yet written."""
-    return pack_histories(stages(spark, data_dir, start, stop, min_count).active)
+    return pack_histories(stages(spark, data_dir, start, stop, min_count, readers_hook=cut_lineage).active)
 
 
 def build_histories(spark: SparkSession, data_dir: str, release: str = "r1", start=START, stop=STOP,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trailvec.config import checkpoint_root, output_root
 from trailvec.operators import training as tr
-from trailvec.jobs.history import stages as history_stages_of
+from trailvec.jobs.history import cut_lineage, stages as history_stages_of
 from trailvec.operators.word2vec import train_negative_sampling, train_word2vec
 from trailvec.plans.sessions import sessions_from_log
 from trailvec.sources.corpus import corpus_path, read_corpus as corpus_rows, write_corpus as write_corpus_text
@@ -110,8 +110,9 @@ def build_release(spark: SparkSession, data_dir: str, release: str = "r1", langs
     Corpora are written as gzip text, vectors as text and binary files, and
     the vector table partitioned by language and dimension.
     """
-    active = write_stage(spark, history_stages_of(spark, data_dir, min_count).active, release, "active_pageviews")
     checkpoint_root(spark)
+    active = write_stage(spark, history_stages_of(spark, data_dir, min_count, readers_hook=cut_lineage).active,
+                         release, "active_pageviews")
     parts = []
     for lang in langs:
         corpus = sessions_from_log(active, lang).checkpoint(eager=True)

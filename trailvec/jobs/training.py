@@ -111,7 +111,7 @@ def build_release(spark: SparkSession, data_dir: str, release: str = "r1", langs
     the vector table partitioned by language and dimension.
     """
     checkpoint_root(spark)
-    active = write_stage(spark, history_stages_of(spark, data_dir, min_count, readers_hook=cut_lineage).active,
+    active = write_stage(spark, history_stages_of(spark, data_dir, min_count=min_count, readers_hook=cut_lineage).active,
                          release, "active_pageviews")
     parts = []
     for lang in langs:

@@ -23,4 +23,5 @@ def write_stage(spark: SparkSession, df: DataFrame, release: str, stage: str, ro
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    # The schema is given so that an empty result reads back as an empty table.
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -95,7 +95,7 @@ def collect_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ss.order_histories(stages(spark, data_dir).active)
+    return ss.order_histories(stages(spark, data_dir).active).select(*ss.ORDERED_COLS)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

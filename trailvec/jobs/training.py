@@ -128,3 +128,26 @@ def build_release(spark: SparkSession, data_dir: str, release: str = "r1", langs
     for p in parts[1:]:
         table = table.unionByName(p)
     return write_stage(spark, table, release, "vectors", partition_by=["lang", "dim"])
+
+
+# ---------------------------------------------------------------------------
+# SQL statements (DuckDB dialect).
+
+CORPUS_SQL = "SELECT string_split(line, ' ') AS tokens FROM session_corpus WHERE corpus = 'wikidata'"
+
+VOCABULARY_SQL = f"""
+WITH c AS (SELECT tok AS token, count(*) AS count FROM (SELECT unnest(tokens) AS tok FROM ({CORPUS_SQL}) s) u
+           GROUP BY tok HAVING count(*) >= 50)
+SELECT token, count, row_number() OVER (ORDER BY count DESC, token) - 1 AS rank FROM c
+"""
+
+SKIPGRAM_PAIRS_SQL = f"""
+WITH v AS ({VOCABULARY_SQL}),
+s AS (SELECT row_number() OVER () AS sid, tokens FROM ({CORPUS_SQL}) c),
+o AS (SELECT sid, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS pos FROM s),
+k AS (SELECT sid, token, row_number() OVER (PARTITION BY sid ORDER BY pos) AS i
+      FROM o WHERE token IN (SELECT token FROM v))
+SELECT a.token AS center, b.token AS context, CAST(abs(a.i - b.i) AS INTEGER) AS distance,
+       (7 - abs(a.i - b.i)) / 6.0 AS weight
+FROM k a JOIN k b ON a.sid = b.sid AND a.i <> b.i AND abs(a.i - b.i) <= 6
+"""

@@ -255,3 +255,58 @@ def test_blacklist_and_collapse_operators_keep_columns(spark):
     df = ss.order_histories(views_of(spark, {"c": [("A", 0), ("A", 10), ("B", 20)]}))
     out = ss.collapse_repeats(df)
     assert out.columns == df.columns and out.count() == 2
+
+
+def test_event_sessions_split_a_hot_user_across_slices(spark):
+    import random
+
+    from trailvec.plans.sessions import event_sessions
+    rnd = random.Random(3)
+    rows, eid = [], 0
+    for user, n in [(1, 3000), (2, 40), (3, 5)]:
+        t = 0
+        for _ in range(n):
+            t += rnd.choice([1, 60, 600, 1800, 1801, 7200])
+            eid += 1
+            rows.append((eid, T0 + dt.timedelta(seconds=t), float(user), "view", 0.0,
+                         '{"k": %d}' % rnd.choice([1, 1, 2, 3])))
+    rows.append((eid + 1, T0, None, "view", 0.0, '{"k": 1}'))       # no user
+    rows.append((eid + 2, T0, 2.0, "view", 0.0, '{"x": 1}'))        # no item
+    events = spark.createDataFrame(rows, "event_id long, ts timestamp_ntz, user_id double, event_type string, "
+                                         "value double, props string")
+
+    def model():
+        import json
+        by = {}
+        for e, ts, u, _, _, props in rows:
+            k = json.loads(props).get("k")
+            if u is None or k is None:
+                continue
+            by.setdefault(int(u), []).append((ts, e, k))
+        out = []
+        for u, views in by.items():
+            views.sort()
+            kept, prev = [], None
+            for v in views:
+                if prev is not None and v[2] == prev:
+                    continue
+                kept.append(v)
+                prev = v[2]
+            no, cur, last = 0, [], None
+            sessions = []
+            for v in kept:
+                if last is None or (v[0] - last).total_seconds() > 1800:
+                    if cur:
+                        sessions.append((no, cur))
+                    no, cur = no + 1, []
+                cur.append(v[2])
+                last = v[0]
+            sessions.append((no, cur))
+            out += [(u, n, len(s), tuple(s)) for n, s in sessions if 2 <= len(s) <= 29]
+        return sorted(out)
+
+    want = model()
+    for parts in [1, 16]:
+        got = sorted((r.client, r.session_no, r.n, tuple(r.session))
+                     for r in event_sessions(events, partitions=parts).collect())
+        assert got == want

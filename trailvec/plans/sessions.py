@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailvec.operators import sessions as ss
+from trailvec.operators.sorted_sessions import assemble_bounded, sessionize_sorted
 from trailvec.sources.histories import parse_timestamps, read_histories
 
 
@@ -48,23 +49,20 @@ def sessions_from_packed(packed: DataFrame, lang: str = ss.ALL_LANGS, blacklist:
 
 def event_sessions(events: DataFrame, client: str = "user_id", item_key: str = "k",
                    gap_seconds: float = ss.GAP_SECONDS, min_len: int = ss.MIN_LEN,
-                   max_len: int = ss.MAX_LEN) -> DataFrame:
+                   max_len: int = ss.MAX_LEN, partitions: int | None = None) -> DataFrame:
     """Reading sessions of a generic event table: (client, session_no, n, session).
 
     The item is the integer under ``item_key`` of the JSON ``props``; rows
     without a client, a time or an integer item are dropped.  Each client's
     rows are ordered by ts, event id and item; repeats of the previous item
     collapse; a gap over ``gap_seconds`` starts a session.  Sessions are
-    numbered before the length filter.
+    numbered before the length filter.  Event tables have no activity bound,
+    so a client's history is cut into sorted slices rather than held in one
+    window partition (see ``sorted_sessions``).
     """
     item = F.from_json(F.col("props"), f"struct<{item_key}: bigint>")[item_key]
-    rows = events.select(F.col(client).cast("bigint").alias("client"), "ts", "event_id", item.alias("item")).where(
+    rows = events.select(F.col(client).cast("bigint").alias("client"), "ts", F.col("event_id").alias("tie"),
+                         item.alias("item")).where(
         F.col("client").isNotNull() & F.col("ts").isNotNull() & F.col("item").isNotNull())
-    key = ["client"]
-    w = Window.partitionBy(*key).orderBy("ts", "event_id", "item")
-    ordered = rows.withColumn("position", F.row_number().over(w))
-    collapsed = ss.collapse_repeats(ordered, "item", key)
-    numbered = ss.sessionize(collapsed, gap_seconds, key)
-    toks = numbered.select(*key, "position", "session_no", F.col("item").alias("token"))
-    sessions = ss.filter_session_length(ss.assemble_sessions(toks, key), min_len, max_len)
-    return sessions.select("client", "session_no", F.col("n_tokens").alias("n"), F.col("tokens").alias("session"))
+    numbered = sessionize_sorted(rows, gap_seconds, partitions)
+    return assemble_bounded(numbered, min_len, max_len)

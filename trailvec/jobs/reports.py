@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from trailvec.jobs.history import (
     ACTIVE_PAGEVIEWS_SQL, EDITORS_SQL, ELIGIBLE_PAGEVIEWS_SQL, HUMAN_PAGEVIEWS_SQL, ITEM_PAGEVIEWS_SQL,
     READER_PAGEVIEWS_SQL, REQUESTS_IN_RANGE_SQL, START, STOP, SUPPORTED_PAGEVIEWS_SQL, TITLED_PAGEVIEWS_SQL,
-    scan_requests, stages,
+    cut_lineage, scan_requests, stages,
 )
-from trailvec.jobs.sessions import sessions_of_log, sessions_sql
+from trailvec.jobs.sessions import sessions_sql
+from trailvec.plans.sessions import sessions_from_log
 from trailvec.operators import reports as rp
 from trailvec.plans.histories import pack_histories
 from trailvec.sources.stages import write_stage
@@ -29,7 +30,7 @@ def validate_request_log(spark: SparkSession, data_dir: str, start=START, stop=S
 
 
 def stage_counts(spark: SparkSession, data_dir: str, min_count: int = 50) -> DataFrame:
-    st = stages(spark, data_dir, min_count=min_count)
+    st = stages(spark, data_dir, min_count=min_count, readers_hook=cut_lineage)
     return rp.stage_counts({
         "requests": st.requests, "human_pageviews": st.human_pageviews, "titled": st.titled,
         "pageviews": st.pageviews, "editors": st.editors, "reader_pageviews": st.reader_pageviews,
@@ -38,13 +39,20 @@ def stage_counts(spark: SparkSession, data_dir: str, min_count: int = 50) -> Dat
     })
 
 
+def _active_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active reader views computed once and shared by every corpus language."""
+    return stages(spark, data_dir, readers_hook=cut_lineage).active.checkpoint(eager=True)
+
+
 def corpus_statistics(spark: SparkSession, data_dir: str, langs=LANGS, min_count: int = 50) -> DataFrame:
-    parts = [rp.corpus_statistics(sessions_of_log(spark, data_dir, lang), lang, min_count) for lang in langs]
+    active = _active_once(spark, data_dir)
+    parts = [rp.corpus_statistics(sessions_from_log(active, lang), lang, min_count) for lang in langs]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
 def session_length_distribution(spark: SparkSession, data_dir: str, langs=LANGS) -> DataFrame:
-    parts = [rp.session_length_distribution(sessions_of_log(spark, data_dir, lang), lang) for lang in langs]
+    active = _active_once(spark, data_dir)
+    parts = [rp.session_length_distribution(sessions_from_log(active, lang), lang) for lang in langs]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 

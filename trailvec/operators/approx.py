@@ -61,17 +61,12 @@ def approx_top_items(pageviews: DataFrame, k: int = 100, error: float = 0.0005)
     partial = pageviews.select("id").where(F.col("id").isNotNull()).mapInPandas(
         _misra_gries(counters), "id string, count long")
     summed = partial.groupBy("id").agg(F.sum("count").alias("count"))
-    # Merge step of the summary: subtract the (counters+1)-th largest total.
-    top = summed.orderBy(F.col("count").desc(), F.col("id")).limit(counters + 1)
-    cut_row = top.orderBy(F.col("count").asc(), F.col("id").desc()).limit(1)
-    n_top = top.count()
-    cut = cut_row.first()["count"] if n_top > counters else 0
-    return (
-        top.select("id", (F.col("count") - F.lit(cut)).alias("views_estimate"))
-        .where(F.col("views_estimate") > 0)
-        .orderBy(F.col("views_estimate").desc(), F.col("id"))
-        .limit(k)
-    )
+    # Merge step of the summary: at most counters + 1 rows reach the driver, once.
+    top = summed.orderBy(F.col("count").desc(), F.col("id")).limit(counters + 1).collect()
+    cut = top[counters]["count"] if len(top) > counters else 0
+    kept = [(r["id"], int(r["count"] - cut)) for r in top[:counters] if r["count"] > cut]
+    kept.sort(key=lambda x: (-x[1], x[0]))
+    return pageviews.sparkSession.createDataFrame(kept[:k], "id string, views_estimate long")
 
 
 def _nearest_centroids(centroids: np.ndarray, probes: int):

@@ -310,3 +310,21 @@ def test_event_sessions_split_a_hot_user_across_slices(spark):
         got = sorted((r.client, r.session_no, r.n, tuple(r.session))
                      for r in event_sessions(events, partitions=parts).collect())
         assert got == want
+
+
+def test_pca_matches_numpy(spark, sf01):
+    import numpy as np
+
+    from trailvec.jobs.vectors import project_pca, top_items
+    got = {r.token: np.asarray(r.coords) for r in project_pca(spark, sf01, k=5).collect()}
+    rows = top_items(spark, sf01).collect()
+    toks = [r.token for r in rows]
+    m = np.stack([np.asarray(r.vector) for r in rows])
+    c = m - m.mean(axis=0)
+    vals, vecs = np.linalg.eigh(np.cov(c, rowvar=False))
+    axes = vecs[:, np.argsort(vals)[::-1][:5]]
+    axes *= np.sign(axes[np.abs(axes).argmax(axis=0), range(5)])
+    want = c @ axes
+    for i, t in enumerate(toks):
+        assert np.allclose(got[t], want[i], atol=1e-6)
+    assert np.allclose(np.stack(list(got.values())).mean(axis=0), 0, atol=1e-9)

@@ -6,6 +6,7 @@ returns; the tests compare the Spark jobs with them.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from trailvec.config import checkpoint_root
@@ -113,8 +114,24 @@ def packed_histories(spark: SparkSession, data_dir: str, start=START, stop=STOP,
 
 def build_histories(spark: SparkSession, data_dir: str, release: str = "r1", start=START, stop=STOP,
                     min_count: int = MIN_COUNT) -> DataFrame:
-    """Write the release's histories table (replacing an earlier one) and return it read back."""
-    return write_stage(spark, packed_histories(spark, data_dir, start, stop, min_count), release, "histories")
+    """Write the release's histories table (replacing an earlier one) and return it read back.
+
+    Reader page views are kept in executor storage while the job runs (the
+    support count and the support filter both read them) and released at
+    the end, so the job leaves no intermediate table behind.
+    """
+    kept = []
+
+    def keep(df: DataFrame) -> DataFrame:
+        kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return kept[-1]
+
+    try:
+        active = stages(spark, data_dir, start, stop, min_count, readers_hook=keep).active
+        return write_stage(spark, pack_histories(active), release, "histories")
+    finally:
+        for df in kept:
+            df.unpersist()
 
 
 def write_pageviews_stage(spark: SparkSession, data_dir: str, release: str = "r1") -> DataFrame:

@@ -151,3 +151,29 @@ SELECT a.token AS center, b.token AS context, CAST(abs(a.i - b.i) AS INTEGER) AS
        (7 - abs(a.i - b.i)) / 6.0 AS weight
 FROM k a JOIN k b ON a.sid = b.sid AND a.i <> b.i AND abs(a.i - b.i) <= 6
 """
+
+
+def embedding_quality(spark: SparkSession, data_dir: str, corpus: str = CORPUS, min_count: int = tr.MIN_COUNT,
+                      window: int = tr.WINDOW) -> DataFrame:
+    """Quality report of the exported vectors against their session corpus: (metric, value).
+
+    cooccurring_cosine and random_cosine are mean cosines of tokens that fall
+    within the window of each other at least 20 times and of random
+    vocabulary pairs; margin is their difference; neighbour_agreement is the
+    share of tokens seen at least 500 times whose nearest neighbour is a
+    token they co-occur with.
+    """
+    from trailvec.operators.evaluation import cooccurrence_margin, neighbour_agreement
+    from trailvec.operators.vectors import latest_vectors
+
+    sessions = read_corpus(spark, data_dir, corpus)
+    kept = tr.restrict_to_vocabulary(sessions, tr.build_vocabulary(sessions, min_count)).select("tokens")
+    kept = kept.checkpoint(eager=True) if checkpoint_root(spark) else kept
+    raw = read_table(spark, data_dir, "item_vectors")
+    dim = raw.groupBy(F.size("vector").alias("d")).count().orderBy(F.desc("count")).first()["d"]
+    vectors = latest_vectors(raw, dim).where(F.col("token") != "</s>")
+    margin = cooccurrence_margin(vectors, kept, window)
+    agreement = neighbour_agreement(vectors, kept, window)
+    rows = [("cooccurring_cosine", margin["cooccurring"]), ("random_cosine", margin["random"]),
+            ("margin", margin["margin"]), ("neighbour_agreement", agreement)]
+    return spark.createDataFrame(rows, "metric string, value double")

@@ -243,3 +243,19 @@ def approx_clients_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_items(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     return approx.approx_top_items(stages(spark, data_dir).pageviews, k)
+
+COLLECTED_HISTORIES_SQL = f"""
+SELECT client_ip, user_agent, x_forwarded_for, count(*) AS n_requests,
+       coalesce(list(struct_pack(ts := ts, sequence := sequence, id := id, title := title, lang := lang)
+                     ORDER BY ts, sequence, id, title, lang) FILTER (WHERE ts IS NOT NULL), []) AS requests
+FROM ({ACTIVE_PAGEVIEWS_SQL}) a GROUP BY client_ip, user_agent, x_forwarded_for
+"""
+
+PACKED_HISTORIES_SQL = f"""
+WITH r AS (SELECT client_ip, user_agent, x_forwarded_for, ts, sequence,
+                  'ts|' || strftime(ts, '%Y-%m-%d %H:%M:%S') || '|id|' || id || '|title|' || title
+                  || '|lang|' || lang AS rec
+           FROM ({ACTIVE_PAGEVIEWS_SQL}) a)
+SELECT string_agg(rec, '||' ORDER BY ts, sequence, rec) AS requests, count(*) AS n_requests
+FROM r GROUP BY client_ip, user_agent, x_forwarded_for
+"""

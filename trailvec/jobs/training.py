@@ -102,13 +102,16 @@ def train_embeddings_negative_sampling(spark: SparkSession, data_dir: str, corpu
 
 def build_release(spark: SparkSession, data_dir: str, release: str = "r1", langs: tuple[str, ...] = ("wikidata", "en"),
                   dims: tuple[int, ...] = (50, 100, 300), min_count: int = 50, token_min_count: int = 50,
-                  epochs: int = 10) -> DataFrame:
+                  epochs: int = 10, trainer: str = "mllib") -> DataFrame:
     """One corpus per language and one vector set per language and dimension, as a named release.
 
     The history stage runs once: the active reader views are written to the
     release and every language's sessions are built from that table.
     Corpora are written as gzip text, vectors as text and binary files, and
-    the vector table partitioned by language and dimension.
+    the vector table partitioned by language and dimension.  ``trainer``
+    picks MLlib's Word2Vec ("mllib", model held on the driver) or the
+    distributed negative-sampling trainer ("negative_sampling") for
+    vocabularies too large for one machine.
     """
     checkpoint_root(spark)
     active = write_stage(spark, history_stages_of(spark, data_dir, min_count=min_count, readers_hook=cut_lineage).active,
@@ -119,7 +122,12 @@ def build_release(spark: SparkSession, data_dir: str, release: str = "r1", langs
         write_corpus_text(corpus, corpus_path(spark, release, lang))
         vocab = tr.build_vocabulary(corpus, token_min_count)
         for dim in dims:
-            vectors = train_word2vec(corpus, dim, min_count=token_min_count, epochs=epochs, vocab=vocab)
+            if trainer == "negative_sampling":
+                state = f"{output_root(spark)}/releases/release={release}/training/{lang}-{dim}"
+                vectors, _ = train_negative_sampling(corpus, state, dim=dim, min_count=token_min_count,
+                                                     epochs=epochs)
+            else:
+                vectors = train_word2vec(corpus, dim, min_count=token_min_count, epochs=epochs, vocab=vocab)
             vectors = vectors.checkpoint(eager=True)
             export_vectors(spark, vectors, release, lang, dim)
             parts.append(vectors.select(F.lit(lang).alias("lang"), F.lit(dim).alias("dim"), "token", "rank",

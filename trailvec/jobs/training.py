@@ -123,7 +123,8 @@ def build_release(spark: SparkSession, data_dir: str, release: str = "r1", langs
         vocab = tr.build_vocabulary(corpus, token_min_count)
         for dim in dims:
             if trainer == "negative_sampling":
-                state = f"{output_root(spark)}/releases/release={release}/training/{lang}-{dim}"
+                run_key = hashlib.sha1(f"{data_dir}|{lang}|{dim}|{epochs}".encode()).hexdigest()[:16]
+                state = f"{output_root(spark)}/releases/release={release}/training/{lang}-{dim}-{run_key}"
                 vectors, _ = train_negative_sampling(corpus, state, dim=dim, min_count=token_min_count,
                                                      epochs=epochs)
             else:

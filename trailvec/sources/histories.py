@@ -17,38 +17,43 @@ from trailvec.functions.times import parse_record_ts
 REQUIRED_FIELDS = ["ts", "id", "title", "lang"]
 
 
-def _field(pairs, name: str):
-    """Value of the last pair named ``name`` (NULL when absent)."""
-    return F.try_element_at(F.filter(pairs, lambda p: p["k"] == name), F.lit(-1))["v"]
+def _parse_record(record, index):
+    """One record as a struct: position, text, odd field count, and the last value of each required name.
+
+    The record is split once; names and values are the even and odd fields,
+    and one pass over the pairs keeps the last value of every name.
+    """
+    fields = F.split(record, r"\|", -1)
+    names = F.filter(fields, lambda x, i: i % 2 == 0)
+    values = F.filter(fields, lambda x, i: i % 2 == 1)
+    pairs = F.zip_with(names, values, lambda k, v: F.struct(k.alias("k"), v.alias("v")))
+    empty = F.struct(*[F.lit(None).cast("string").alias(n) for n in REQUIRED_FIELDS])
+    last = F.aggregate(pairs, empty, lambda acc, pair: F.struct(
+        *[F.when(pair["k"] == n, pair["v"]).otherwise(acc[n]).alias(n) for n in REQUIRED_FIELDS]))
+    return F.struct((index + 1).alias("position"), record.alias("record"),
+                    (F.size(fields) % 2 == 1).alias("odd"), last.alias("f"))
 
 
 def split_records(packed: DataFrame, column: str = "requests") -> DataFrame:
     """One row per record: (client_no, position from 1, record text, parsed fields, reason if malformed).
 
-    ``client_no`` tells lines apart even when two lines are identical.
+    ``client_no`` tells lines apart even when two lines are identical.  Each
+    line is parsed by one ``transform`` over its records and flattened with
+    ``inline``, so every record is split and scanned exactly once and later
+    filters read plain columns.
     """
     lines = packed.select(F.monotonically_increasing_id().alias("client_no"), F.col(column).alias("_line"))
-    recs = lines.select("client_no", F.posexplode(F.split("_line", r"\|\|", -1)).alias("_pos", "record"))
-    fields = F.split("record", r"\|", -1)
-    n_pairs = (F.size(fields) / 2).cast("int")
-    # One (name, value) struct per pair of fields; the placeholder array only sets the count.
-    pairs = F.transform(
-        F.array_repeat(F.lit(0), n_pairs),
-        lambda _, i: F.struct(fields[2 * i].alias("k"), fields[2 * i + 1].alias("v")),
-    )
+    parsed = F.transform(F.split("_line", r"\|\|", -1), _parse_record)
+    recs = lines.select("client_no", F.inline(parsed))
     out = recs.select(
-        "client_no", (F.col("_pos") + 1).cast("int").alias("position"), "record",
-        (F.size(fields) % 2 == 1).alias("_odd"), pairs.alias("_pairs"),
-    )
-    out = out.select(
-        "client_no", "position", "record", "_odd",
-        *[F.when(~F.col("_odd"), _field(F.col("_pairs"), name)).alias(name) for name in REQUIRED_FIELDS],
+        "client_no", F.col("position").cast("int").alias("position"), "record", "odd",
+        *[F.when(~F.col("odd"), F.col("f")[n]).alias(n) for n in REQUIRED_FIELDS],
     )
     missing = F.lit(False)
     for name in REQUIRED_FIELDS:
         missing = missing | F.col(name).isNull()
-    reason = F.when(F.col("_odd"), "odd_fields").when(missing, "missing_field")
-    return out.withColumn("skip_reason", reason).drop("_odd")
+    reason = F.when(F.col("odd"), "odd_fields").when(missing, "missing_field")
+    return out.withColumn("skip_reason", reason).drop("odd")
 
 
 def read_histories(packed: DataFrame, column: str = "requests") -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,10 +27,13 @@ def form_decode(path: Column) -> Column:
 
 
 def title_from_path(path: Column, marker: str = WIKI_PREFIX) -> Column:
-    """Raw article title of a request path: decode first, then take what follows the marker."""
-    decoded = form_decode(path)
-    pos = F.instr(decoded, marker)
-    return F.when(pos > 0, decoded.substr(pos + F.lit(len(marker)), F.lit(1 << 30))).otherwise(F.lit(""))
+    """Raw article title of a request path: decode first, then take what follows the first marker.
+
+    NULL for a malformed escape, '' when the decoded path has no marker.
+    The decoded path is used once, so the decode runs once per evaluation.
+    """
+    pattern = "(?s)" + re.escape(marker) + "(.*)"
+    return F.regexp_extract(form_decode(path), pattern, 1)
 
 
 def spaces_to_underscores(title: Column) -> Column:

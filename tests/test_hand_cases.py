@@ -1,4 +1,7 @@
-"""Small hand-built cases of the rules each stage follows."""
+"""Small hand-built cases of the rules each stage follows.
+
+Every request, client, title and API response below is made up for the tests.
+"""
 
 import datetime as dt
 

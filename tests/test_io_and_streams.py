@@ -125,3 +125,22 @@ def test_approximate_answers(spark, sf01):
     kth = sorted(true.values(), reverse=True)[min(99, len(true) - 1)]
     assert all(abs(top[k] - true[k]) <= 0.001 * total for k in top)
     assert all(k in top for k, c in true.items() if c > kth + 0.002 * total)
+
+
+def test_streaming_counts_resume_when_more_files_arrive(spark, sf01, tmp_path):
+    import shutil
+
+    log = pd.read_parquet(f"{sf01}/webrequest.parquet")
+    folder = tmp_path / "tables"
+    (folder / "webrequest.parquet").mkdir(parents=True)
+    for name in ["redirect", "sitelinks"]:
+        shutil.copy(f"{sf01}/{name}.parquet", folder / f"{name}.parquet")
+    early = log[log["day"] <= 4]
+    early.to_parquet(folder / "webrequest.parquet" / "part-0.parquet", index=False)
+    first = streams.stream_pageview_counts(spark, str(folder)).count()
+    log[log["day"] > 4].to_parquet(folder / "webrequest.parquet" / "part-1.parquet", index=False)
+    got = sorted(tuple(r) for r in streams.stream_pageview_counts(spark, str(folder)).collect())
+    views = history.stages(spark, sf01, start="2000-01-01", stop="2100-01-01").pageviews
+    want = sorted(tuple(r) for r in views.groupBy("year", "month", "day", "lang", "id").count().collect())
+    assert 0 < first < len(want)
+    assert got == want

@@ -8,7 +8,6 @@ warehouse), and lineage cuts go to the cluster's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -62,10 +61,5 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def new_run_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the checkpoint root for one run's scratch tables."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")

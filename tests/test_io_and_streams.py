@@ -144,3 +144,20 @@ def test_streaming_counts_resume_when_more_files_arrive(spark, sf01, tmp_path):
     want = sorted(tuple(r) for r in views.groupBy("year", "month", "day", "lang", "id").count().collect())
     assert 0 < first < len(want)
     assert got == want
+
+
+def test_streaming_sessions_resume_when_more_files_arrive(spark, sf01, tmp_path):
+    from trailvec.operators import sessions as ss
+
+    log = pd.read_parquet(f"{sf01}/webrequest.parquet")
+    folder = tmp_path / "tables"
+    (folder / "webrequest.parquet").mkdir(parents=True)
+    log[log["day"] <= 4].to_parquet(folder / "webrequest.parquet" / "part-0.parquet", index=False)
+    streams.stream_client_sessions(spark, str(folder)).count()
+    log[log["day"] > 4].to_parquet(folder / "webrequest.parquet" / "part-1.parquet", index=False)
+    got = sorted(tuple(r) for r in streams.stream_client_sessions(spark, str(folder)).collect())
+    human = history.stages(spark, sf01, start="2000-01-01", stop="2100-01-01").human_pageviews
+    numbered = ss.sessionize(ss.order_histories(human.select(*ss.CLIENT_COLS, "sequence", "ts")))
+    want = numbered.groupBy(*ss.CLIENT_COLS, "session_no").agg(
+        F.min("ts"), F.max("ts"), F.count(F.lit(1))).drop("session_no")
+    assert got == sorted(tuple(r) for r in want.collect())

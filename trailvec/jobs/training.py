@@ -186,3 +186,5 @@ def embedding_quality(spark: SparkSession, data_dir: str, corpus: str = CORPUS,
     rows = [("cooccurring_cosine", margin["cooccurring"]), ("random_cosine", margin["random"]),
             ("margin", margin["margin"]), ("neighbour_agreement", agreement)]
     return spark.createDataFrame(rows, "metric string, value double")
+
+WRITTEN_CORPUS_SQL = "SELECT line FROM session_corpus WHERE corpus = 'wikidata'"

@@ -89,3 +89,20 @@ def test_negative_draws_follow_smoothed_unigram(spark, planted):
     for tok, c in counts.items():
         expected = c ** 0.75 / total
         assert abs(neg.get(tok, 0) / n_neg - expected) <= 0.1 * expected
+
+
+def test_train_embeddings_job_rows_exports_and_quality(spark, sf01):
+    import math
+
+    from trailvec.jobs import training as jobs
+
+    vectors = jobs.train_embeddings(spark, sf01, dim=20, release="t")
+    vocab = {r.token: r.rank for r in jobs.build_vocabulary(spark, sf01).collect()}
+    got = {r.token: (r.rank, r.vector) for r in vectors.collect()}
+    assert {t: rank for t, (rank, _) in got.items()} == vocab
+    assert all(len(v) == 20 and all(math.isfinite(x) for x in v) for _, v in got.values())
+    text = spark.read.text(jobs.vectors_path(spark, "t", "wikidata", 20, "text")).count()
+    assert text == len(vocab) + 1
+    corpus = jobs.read_corpus(spark, sf01)
+    kept = tr.restrict_to_vocabulary(corpus, tr.build_vocabulary(corpus, 50)).select("tokens")
+    assert cooccurrence_margin(vectors, kept)["margin"] >= 0.2

@@ -21,7 +21,7 @@ def read_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hs.parse_timestamps(hs.read_histories(_packed(spark, data_dir)))
+    return hs.parse_timestamps(hs.read_histories(_packed(spark, data_dir), keep_parsed=True))
 
 
 def quarantine_path(spark: SparkSession, release: str, lang: str) -> str:

@@ -32,7 +32,7 @@ def sessions_from_packed(packed: DataFrame, lang: str = ss.ALL_LANGS, blacklist:
                          max_len: int = ss.MAX_LEN, column: str = "requests") -> DataFrame:
     """Packed history lines to anonymous sessions, in the session job's order of steps."""
     key = ["client_no"]
-    recs = read_histories(packed, column)
+    recs = read_histories(packed, column, keep_parsed=True)
     # Order by the time text, ties by written position; the order number is the window order.
     w = Window.partitionBy(*key).orderBy("ts", "position")
     recs = recs.withColumn("_order", F.row_number().over(w))

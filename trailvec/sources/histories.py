@@ -31,7 +31,8 @@ def _parse_record(record, index):
     last = F.aggregate(pairs, empty, lambda acc, pair: F.struct(
         *[F.when(pair["k"] == n, pair["v"]).otherwise(acc[n]).alias(n) for n in REQUIRED_FIELDS]))
     return F.struct((index + 1).alias("position"), record.alias("record"),
-                    (F.size(fields) % 2 == 1).alias("odd"), last.alias("f"))
+                    (F.size(fields) % 2 == 1).alias("odd"), last.alias("f"),
+                    parse_record_ts(last["ts"]).alias("parsed_ts"))
 
 
 def split_records(packed: DataFrame, column: str = "requests") -> DataFrame:
@@ -48,6 +49,7 @@ def split_records(packed: DataFrame, column: str = "requests") -> DataFrame:
     out = recs.select(
         "client_no", F.col("position").cast("int").alias("position"), "record", "odd",
         *[F.when(~F.col("odd"), F.col("f")[n]).alias(n) for n in REQUIRED_FIELDS],
+        F.when(~F.col("odd"), F.col("parsed_ts")).alias("parsed_ts"),
     )
     missing = F.lit(False)
     for name in REQUIRED_FIELDS:
@@ -56,21 +58,28 @@ def split_records(packed: DataFrame, column: str = "requests") -> DataFrame:
     return out.withColumn("skip_reason", reason).drop("odd")
 
 
-def read_histories(packed: DataFrame, column: str = "requests") -> DataFrame:
-    """Records kept by unpacking: (client_no, position, ts text, id, title, lang)."""
+def read_histories(packed: DataFrame, column: str = "requests", keep_parsed: bool = False) -> DataFrame:
+    """Records kept by unpacking: (client_no, position, ts text, id, title, lang).
+
+    With ``keep_parsed`` the parsed time rides along as ``parsed_ts``, so a
+    later ``parse_timestamps`` does not parse again.
+    """
     recs = split_records(packed, column)
-    return recs.where(F.col("skip_reason").isNull()).select("client_no", "position", *REQUIRED_FIELDS)
+    extra = ["parsed_ts"] if keep_parsed else []
+    return recs.where(F.col("skip_reason").isNull()).select("client_no", "position", *REQUIRED_FIELDS, *extra)
 
 
 def parse_timestamps(records: DataFrame) -> DataFrame:
     """Parse record times; rows whose time does not parse are dropped."""
-    return records.withColumn("ts", parse_record_ts(F.col("ts"))).where(F.col("ts").isNotNull())
+    if "parsed_ts" in records.columns:
+        parsed = records.withColumn("ts", F.col("parsed_ts")).drop("parsed_ts")
+    else:
+        parsed = records.withColumn("ts", parse_record_ts(F.col("ts")))
+    return parsed.where(F.col("ts").isNotNull())
 
 
 def quarantine_records(packed: DataFrame, column: str = "requests") -> DataFrame:
     """Records the session job skips, with the reason: odd_fields, missing_field or bad_ts."""
     recs = split_records(packed, column)
-    reason = F.coalesce(
-        F.col("skip_reason"), F.when(parse_record_ts(F.col("ts")).isNull(), F.lit("bad_ts"))
-    )
+    reason = F.coalesce(F.col("skip_reason"), F.when(F.col("parsed_ts").isNull(), F.lit("bad_ts")))
     return recs.select("client_no", "position", "record", reason.alias("reason")).where(F.col("reason").isNotNull())

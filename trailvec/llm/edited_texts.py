@@ -91,7 +91,7 @@ def compare_edits(documents: DataFrame, id_column: str = "doc_id", text_column:
                 texts.append(text.as_py() or "")
                 size += len(texts[-1])
                 complete = guest
-                if size > SLICE_BYTES // 4 and len(texts) > 1:
+                if size > SLICE_BYTES // 2 and len(texts) > 1:
                     yield result()
                     del ids[:-1], texts[:-1]
                     size = len(texts[0])

@@ -45,7 +45,7 @@ class SubwordEncoder:
     ``max_known`` bounds the plain words kept; beyond it the memory starts afresh.
     """
 
-    def __init__(self, path: str, max_known: int = 700_000):
+    def __init__(self, path: str, max_known: int = 500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 

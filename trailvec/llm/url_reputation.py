@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -66,13 +66,14 @@ def host_reputation(outcomes: DataFrame, prior_pages: float = 20.0, bound: float
                          "good", "judged")
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("good").alias("domain_good"), F.sum("judged").alias("domain_judged"))
     suffixes = domains.groupBy("suffix").agg(F.sum("domain_good").alias("suffix_good"), F.sum("domain_judged").alias("suffix_judged"))
-    everything = suffixes.agg(((F.coalesce(F.sum("suffix_good"), F.lit(0)) + 1) / (F.coalesce(F.sum("suffix_judged"), F.lit(0)) + 2)).alias("all_share"))
+    every = Window.partitionBy()  # over the list of suffixes, one row each
+    all_share = (F.sum("suffix_good").over(every) + 1) / (F.sum("suffix_judged").over(every) + 2)
 
     def shrunk(good: str, judged: str, towards: str) -> Column:
         return (F.col(good) + prior_pages * F.col(towards)) / (F.col(judged) + prior_pages)
 
-    # One row is joined to each suffix.
-    suffixes = suffixes.join(F.broadcast(everything)).select("suffix", shrunk("suffix_good", "suffix_judged", "all_share").alias("suffix_share"))
+    suffixes = suffixes.withColumn("all_share", all_share).select(
+        "suffix", shrunk("suffix_good", "suffix_judged", "all_share").alias("suffix_share"))
     domains = domains.join(suffixes, "suffix").select("domain", shrunk("domain_good", "domain_judged", "suffix_share").alias("domain_share"))
     judged = hosts.join(domains, "domain").withColumn("share", shrunk("good", "judged", "domain_share"))
     deviation = F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("judged") + prior_pages + 1))

@@ -122,8 +122,9 @@ def judge_fertility(documents: DataFrame, vocabulary_path: str, id_column: str =
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
     measured = measured.withColumn("base_failed", failed).checkpoint()
     sound = measured.where("not base_failed")
+    # Length classes are powers of two, so the second table has at most 32 rows.
     judged = (measured.join(fertility_bands(sound, ["band", "size_class"], least_texts), ["band", "size_class"], "left")
-              .join(fertility_bands(sound, ["size_class"], least_texts), ["size_class"], "left"))
+              .join(F.broadcast(fertility_bands(sound, ["size_class"], least_texts)), ["size_class"], "left"))
     band = F.coalesce("band_size_class_bands", "size_class_bands")
 
     def below(measure: str):

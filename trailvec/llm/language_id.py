@@ -83,12 +83,16 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 
 def labelled_sample(documents: DataFrame, each: int = 600, id_column: str = "doc_id", text_column: str = "text",
                     language_column: str = "lang") -> DataFrame:
-    """``text`` and ``language`` of about ``each`` texts of every language, chosen by a hash of their id."""
+    """``text`` and ``language`` of about ``each`` texts of every language, chosen by a hash of their id.
+
+    The number of texts of each language is broadcast, one row each; the model
+    has a column for each language as well.
+    """
     rows = documents.where(F.col(language_column).isNotNull() & F.col(text_column).isNotNull())
     share = rows.groupBy(F.col(language_column).alias("language")).agg((F.lit(float(each)) / F.count("*")).alias("share"))
     place = F.pmod(F.xxhash64(F.col(id_column), F.lit("sample")), F.lit(1_000_003)) / 1_000_003.0
     return (rows.select(F.col(text_column).alias("text"), F.col(language_column).alias("language"), place.alias("place"))
-            .join(share, "language").where("place < share").select("text", "language"))
+            .join(F.broadcast(share), "language").where("place < share").select("text", "language"))
 
 
 def fit_language_model(labelled: DataFrame, size: int = 16, rounds: int = 6, rate: float = 0.5, seed: int = 5,

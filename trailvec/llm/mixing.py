@@ -66,6 +66,7 @@ def mix_sources(documents: DataFrame, weights: dict[str | None, float] | None =
     sizes = rows.groupBy(F.col(source_column).alias("_source"), "_bucket").agg(F.count("*").alias("_n"))
     before = Window.partitionBy("_source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_source", "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    offsets = offsets.groupBy("_source").agg(F.map_from_entries(F.collect_list(F.struct("_bucket", "_before"))).alias("_before"))
     totals = sorted(((r["_source"], r["n"]) for r in sizes.groupBy("_source").agg(F.sum("_n").alias("n")).collect()),
                     key=lambda r: (r[0] is not None, r[0]))
     known = weights or {}
@@ -78,13 +79,13 @@ def mix_sources(documents: DataFrame, weights: dict[str | None, float] | None =
     # One row for each source, with the slots of its blocks in a cycle: as long in all as the cycle.
     plan = documents.sparkSession.createDataFrame([(source, slots[i]) for i, (source, _) in enumerate(totals)],
                                                   f"_source {rows.schema[source_column].dataType.simpleString()}, _slots array<long>")
-    placed = offsets.join(F.broadcast(plan), offsets["_source"].eqNullSafe(plan["_source"])).select(
-        offsets["_source"], "_bucket", "_before", "_slots")
+    # One row for each source again, with at most ``BUCKETS`` numbers.
+    placed = offsets.join(F.broadcast(plan), offsets["_source"].eqNullSafe(plan["_source"])).drop(plan["_source"])
     rank = F.row_number().over(Window.partitionBy(source_column, "_bucket").orderBy("_hash", id_column)) - 1
-    number = F.expr(f"(_before + _rank) div {block}")
     return (rows.withColumn("_rank", rank)
-            .join(placed, rows[source_column].eqNullSafe(placed["_source"]) & (rows["_bucket"] == placed["_bucket"]))
-            .drop(placed["_bucket"]).withColumn("_block", number)
+            .join(F.broadcast(placed), rows[source_column].eqNullSafe(placed["_source"]))
+            .withColumn("_number", F.col("_before")[F.col("_bucket")] + F.col("_rank"))
+            .withColumn("_block", F.expr(f"_number div {block}"))
             .withColumn("mix_slot", F.expr(f"(_block div size(_slots)) * {cycle} + _slots[cast(_block % size(_slots) as int)]"))
-            .withColumn("mix_place", F.expr(f"(_before + _rank) % {block}"))
+            .withColumn("mix_place", F.expr(f"_number % {block}"))
             .select(*documents.drop("mix_slot", "mix_place").columns, "mix_slot", "mix_place"))

@@ -13,7 +13,7 @@ from trailvec.sources.corpus import read_corpus_text, write_corpus
 from trailvec.sources.vector_files import read_vectors_binary, read_vectors_text, write_vectors_binary
 from trailvec.sources.vector_files import write_vectors_text
 
-RECORD_TS = re.compile(r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$")
+RECORD_TS = re.compile(r"(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):([0-5]?\d):([0-5]?\d)", re.ASCII)
 
 
 def test_text_vectors_round_trip(spark, tmp_path):
@@ -63,7 +63,7 @@ def test_packed_jobs_match_plain_python(spark, sf01):
             if any(k not in d for k in ("ts", "id", "title", "lang")):
                 bad.append((pos, rec, "missing_field"))
                 continue
-            m = RECORD_TS.match(d["ts"])
+            m = RECORD_TS.fullmatch(d["ts"])
             ok = False
             if m:
                 try:

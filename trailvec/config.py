@@ -7,6 +7,7 @@ warehouse), and lineage cuts go to the cluster's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import SparkSession
@@ -61,5 +62,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def input_key(data_dir: str) -> str:
+    """A short name for a folder of tables, for outputs that continue from run to run."""
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")

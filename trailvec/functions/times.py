@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # 'year-month-day hour:minute:second', one space, fields may lack leading zeros,
 # nothing before or after.
-RECORD_TS = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
+RECORD_TS = r"\A(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):([0-5]?\d):([0-5]?\d)\z"
 
 
 def parse_record_ts(text: Column) -> Column:
@@ -27,10 +27,18 @@ def parse_record_ts(text: Column) -> Column:
     )
 
 
+def micros_since_epoch(ts: Column) -> Column:
+    """Microseconds of a TIMESTAMP_NTZ since 1970-01-01 on its own clock, whatever the session's time zone."""
+    since = ts - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    minutes = (F.extract(F.lit("DAY"), since) * F.lit(24) + F.extract(F.lit("HOUR"), since)) * 60 + F.extract(F.lit("MINUTE"), since)
+    return minutes.cast("long") * 60_000_000 + (F.extract(F.lit("SECOND"), since) * 1_000_000).cast("long")
+
+
 def seconds_between(later: Column, earlier: Column) -> Column:
-    """Whole and fractional seconds from ``earlier`` to ``later`` (works for TIMESTAMP_NTZ)."""
-    return F.timestamp_diff("MICROSECOND", earlier, later) / F.lit(1_000_000.0)
+    """Whole and fractional seconds from ``earlier`` to ``later``, both TIMESTAMP_NTZ."""
+    return (micros_since_epoch(later) - micros_since_epoch(earlier)) / F.lit(1_000_000.0)
 
 
 def format_record_ts(ts: Column) -> Column:
-    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
+    """A TIMESTAMP_NTZ to the second, as text that does not depend on the session's time zone."""
+    return F.substring(ts.cast("string"), 1, 19)

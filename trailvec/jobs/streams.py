@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailvec.config import checkpoint_root, output_root
+from trailvec.config import input_key, output_root
 from trailvec.sources.tables import read_table
 from trailvec.streaming.client_sessions import read_client_sessions, start_client_sessions
 from trailvec.streaming.pageview_counts import read_pageview_counts, start_pageview_counts
@@ -26,8 +25,9 @@ def log_stream(spark: SparkSession, data_dir: str, name: str = "webrequest", max
 
 
 def _places(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
-    key = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
-    return f"{output_root(spark)}/streams/{job}-{key}", f"{checkpoint_root(spark)}/streams/{job}-{key}"
+    """The stream's table and its progress, which lie side by side so that a later application resumes both."""
+    place = f"{output_root(spark)}/streams/{job}-{input_key(data_dir)}"
+    return place, f"{place}-progress"
 
 
 def stream_pageview_counts(spark: SparkSession, data_dir: str) -> DataFrame:

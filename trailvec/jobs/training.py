@@ -68,8 +68,7 @@ def vectors_path(spark: SparkSession, release: str, lang: str, dim: int, kind: s
 def export_vectors(spark: SparkSession, vectors: DataFrame, release: str, lang: str, dim: int) -> None:
     """Write one vector set as text and as binary shards of the release."""
     write_vectors_text(vectors, vectors_path(spark, release, lang, dim, "text"), dim)
-    local = vectors_path(spark, release, lang, dim, "binary")
-    write_vectors_binary(vectors, local.removeprefix("file:"), dim)
+    write_vectors_binary(vectors, vectors_path(spark, release, lang, dim, "binary"), dim)
 
 
 def train_embeddings(spark: SparkSession, data_dir: str, corpus: str = CORPUS, dim: int = 100,

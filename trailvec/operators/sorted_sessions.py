@@ -28,8 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailvec.config import checkpoint_root
+from trailvec.functions.times import micros_since_epoch
 
-_EPOCH = "1970-01-01 00:00:00"
 _FAR = 1 << 62
 ORDER = ["client", "ts_us", "tie", "item"]
 
@@ -137,8 +137,7 @@ def sessionize_sorted(rows: DataFrame, gap_seconds: float = 1800, partitions: in
     checkpoint_root(spark)
     gap_us = int(round(gap_seconds * 1_000_000))
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    epoch = F.lit(_EPOCH).cast("timestamp_ntz")
-    keyed = rows.select(F.col("client").cast("long"), F.timestamp_diff("MICROSECOND", epoch, F.col("ts")).alias("ts_us"),
+    keyed = rows.select(F.col("client").cast("long"), micros_since_epoch(F.col("ts")).alias("ts_us"),
                         F.col("tie").cast("long"), F.col("item").cast("long"))
     fixed = keyed.repartitionByRange(parts, *ORDER).sortWithinPartitions(*ORDER).checkpoint(eager=True)
     with_pid = fixed.withColumn("_pid", F.spark_partition_id())

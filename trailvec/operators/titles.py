@@ -17,21 +17,21 @@ def extract_sitelinks(docs: DataFrame, langs: list[str] = SITELINK_LANGS, body:
 
     The response is taken apart level by level: the 'entities' object is
     read as a map from item id to the entity's JSON text, and each wanted
-    site's title is read from that text.  A malformed entity therefore
-    loses only its own rows, and missing entities, sitelinks, sites or
-    titles simply give no row.
+    site's title is read from that text, parsed once.  A malformed entity
+    therefore loses only its own rows, and missing entities, sitelinks, sites
+    or titles, and titles that are not strings, simply give no row.
     """
     entities = F.from_json(F.get_json_object(F.col(body), "$.entities"), "map<string,string>")
-    per_entity = docs.select(F.explode(entities).alias("id", "entity"))
+    per_entity = docs.select(F.explode(entities).alias("id", "entity")).select("id", F.try_parse_json("entity").alias("entity"))
     sites = F.array(*[
         F.struct(F.lit(lang).alias("lang"),
-                 F.get_json_object(F.col("entity"), f"$.sitelinks.{lang}wiki.title").alias("title"))
+                 F.try_variant_get(F.col("entity"), f"$.sitelinks.{lang}wiki.title", "variant").alias("title"))
         for lang in langs
     ])
     return (
         per_entity.select("id", F.explode(sites).alias("s"))
-        .where(F.col("s.title").isNotNull())
-        .select("id", F.col("s.lang").alias("lang"), spaces_to_underscores(F.col("s.title")).alias("title"))
+        .where(F.schema_of_variant("s.title") == "STRING")
+        .select("id", F.col("s.lang").alias("lang"), spaces_to_underscores(F.col("s.title").cast("string")).alias("title"))
         .distinct()
     )
 

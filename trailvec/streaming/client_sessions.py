@@ -10,19 +10,22 @@ leave the state, while the open ones are kept in an ``open`` table that
 is replaced client by client.  Sessions are the union of both tables.
 
 No row is dropped: there is no watermark, and a row arriving after its
-session was closed still counts, in a session of its own neighbourhood.
+session was closed still counts.  Stored intervals of a client that lie within
+the gap of each other are joined when the sessions are read, so the sessions
+do not depend on the order in which rows arrived.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from trailvec.functions.keys import CLIENT_COLS
+from trailvec.functions.times import micros_since_epoch
 from trailvec.operators import pageviews as pv
 from trailvec.sources.markers import is_done, mark_done
 from trailvec.streaming.keyed_table import append_log, read_latest, read_log, upsert_batch
@@ -86,8 +89,7 @@ def _sessionizer(gap_seconds: int, lateness_seconds: int):
 def client_sessions(human_stream: DataFrame, gap_seconds: int = GAP_SECONDS,
                     lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
     """Per client and micro-batch: its sessions after merging the batch, flagged closed or open."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    rows = human_stream.select(*CLIENT_COLS, F.timestamp_diff("MICROSECOND", epoch, F.col("ts")).alias("ts_us"))
+    rows = human_stream.select(*CLIENT_COLS, micros_since_epoch(F.col("ts")).alias("ts_us"))
     return rows.groupBy(*CLIENT_COLS).applyInPandasWithState(
         _sessionizer(gap_seconds, lateness_seconds), OUTPUT_SCHEMA, STATE_SCHEMA, "Update",
         GroupStateTimeout.NoTimeout,
@@ -117,14 +119,25 @@ def start_client_sessions(log_stream: DataFrame, table: str, checkpoint: str, ga
     return writer.start()
 
 
-def read_client_sessions(spark: SparkSession, table: str) -> DataFrame:
-    """Closed sessions of every finished batch plus the currently open ones."""
+def read_client_sessions(spark: SparkSession, table: str, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """All sessions: those closed by any finished batch and the open ones, joined where they are within the gap."""
     batches = read_log(spark, f"{table}/closed")
     paths = [f"{table}/closed/batch={b:012d}" for b in batches]
     closed = spark.read.parquet(*paths).select(*SESSION_COLS) if paths else spark.createDataFrame([], SESSION_SCHEMA)
     opened = read_latest(spark, f"{table}/open", "client struct<client_ip: string, user_agent: string, "
                          "x_forwarded_for: string>, " + SESSION_SCHEMA)
-    return closed.unionByName(opened.select(*SESSION_COLS))
+    return join_close_sessions(closed.unionByName(opened.select(*SESSION_COLS)), gap_seconds)
+
+
+def join_close_sessions(sessions: DataFrame, gap_seconds: int) -> DataFrame:
+    """Sessions of a client no more than the gap apart become one, with the views of all."""
+    by_start = Window.partitionBy(*CLIENT_COLS).orderBy("session_start", "session_end")
+    reach = F.max("session_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(micros_since_epoch(F.col("session_start")) - micros_since_epoch(reach) > gap_seconds * 1_000_000, F.lit(True))
+    numbered = sessions.withColumn("_apart", apart.cast("int")).withColumn("_session", F.sum("_apart").over(by_start))
+    return numbered.groupBy(*CLIENT_COLS, "_session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.sum("views").alias("views"),
+    ).select(*SESSION_COLS)
 
 
 SESSION_COLS = ["client_ip", "user_agent", "x_forwarded_for", "session_start", "session_end", "views"]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailvec.config import output_root
+from trailvec.config import checkpoint_root, output_root
 from trailvec.operators import sessions as ss
 from trailvec.plans.sessions import sessions_from_packed
 from trailvec.sources import histories as hs
@@ -39,7 +39,8 @@ def quarantine_history_records(spark: SparkSession, data_dir: str, release: str
 
 def build_sessions(spark: SparkSession, data_dir: str, lang: str = ss.ALL_LANGS, release: str = "r1") -> DataFrame:
     """Packed histories to the session corpus of one language, written as gzip text."""
-    sessions = sessions_from_packed(_packed(spark, data_dir), lang)
+    checkpoint_root(spark)
+    sessions = sessions_from_packed(_packed(spark, data_dir), lang).checkpoint()  # both written and returned
     write_corpus(sessions, corpus_path(spark, release, lang))
     return sessions
 

@@ -13,10 +13,12 @@ from trailvec.jobs.history import (
     cut_lineage, scan_requests, stages,
 )
 from trailvec.jobs.sessions import sessions_sql
+from trailvec.jobs.training import CORPUS_SQL, read_corpus
 from trailvec.plans.sessions import sessions_from_log
 from trailvec.operators import reports as rp
 from trailvec.plans.histories import pack_histories
 from trailvec.sources.stages import write_stage
+from trailvec.sources.tables import read_table
 
 LANGS = ("wikidata", "en")
 
@@ -113,3 +115,18 @@ CORPUS_STATISTICS_SQL = " UNION ALL ".join(
 SESSION_LENGTH_DISTRIBUTION_SQL = " UNION ALL ".join(
     f"""SELECT '{lang}' AS lang, CAST(len(tokens) AS INTEGER) AS n_tokens, count(*) AS sessions
         FROM ({sessions_sql(lang)}) s GROUP BY len(tokens)""" for lang in LANGS)
+
+
+def reading_flows(spark: SparkSession, data_dir: str, corpus: str = "wikidata") -> DataFrame:
+    """How often readers go straight from one item to the next, and whether a link serves the move."""
+    return rp.reading_flows(read_corpus(spark, data_dir, corpus), read_table(spark, data_dir, "page_links"))
+
+
+READING_FLOWS_SQL = f"""
+WITH s AS ({CORPUS_SQL}),
+m AS (SELECT unnest(tokens[:-2]) AS source, unnest(tokens[2:]) AS target FROM s WHERE len(tokens) > 1),
+g AS (SELECT source, target, count(*) AS moves FROM m GROUP BY ALL)
+SELECT source, target, moves, moves / sum(moves) OVER (PARTITION BY source) AS share,
+       EXISTS (SELECT 1 FROM page_links l WHERE l.source = g.source AND l.target = g.target) AS linked
+FROM g
+"""

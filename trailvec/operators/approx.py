@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailvec.config import checkpoint_root
 from trailvec.functions.keys import client_struct
 from trailvec.operators.neighbours import DEFAULT_BLOCK_ROWS, rank_pairs, score_pairs
 
@@ -96,6 +97,7 @@ def approx_most_similar(clean: DataFrame, n: int = 10, min_similarity: float = 0
     into blocks of at most ``bucket_rows`` rows, so a crowded bucket
     never becomes one hot task.  Scores are exact dot products.
     """
+    checkpoint_root(clean.sparkSession)
     side = clean.select(F.col("token").alias("key"), F.col("vector").alias("vec"))
     total = side.count()
     if total == 0:
@@ -110,7 +112,7 @@ def approx_most_similar(clean: DataFrame, n: int = 10, min_similarity: float = 0
         return clean.sparkSession.createDataFrame([], "query string, rank int, neighbor string, score double")
     cents = np.stack([np.asarray(r["vec"], dtype=np.float64) for r in sample])
     assigned = side.mapInPandas(_nearest_centroids(cents, probes),
-                                "key string, vec array<double>, buckets array<int>")
+                                "key string, vec array<double>, buckets array<int>").checkpoint()
     cands = assigned.select("key", "vec", F.col("buckets")[0].alias("bucket"))
     queries = assigned.select("key", "vec", F.explode("buckets").alias("bucket"))
     pairs = score_pairs(queries, cands, min_similarity, keep_top=n + skip, block_rows=bucket_rows,

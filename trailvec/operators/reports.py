@@ -63,3 +63,18 @@ def daily_item_readers(readers: DataFrame) -> DataFrame:
     """(year, month, day, id, readers, views): distinct clients (NULL parts equal) and rows per item and day."""
     return readers.groupBy("year", "month", "day", "id").agg(
         F.count_distinct(client_struct()).alias("readers"), F.count(F.lit(1)).alias("views"))
+
+
+def reading_flows(sessions: DataFrame, links: DataFrame) -> DataFrame:
+    """(source, target, moves, share, linked): moves between neighbouring tokens of the sessions.
+
+    ``share`` is the pair's part of all moves that leave the source; ``linked``
+    tells whether ``links`` has the pair.
+    """
+    steps = F.arrays_zip(F.slice("tokens", 1, F.size("tokens") - 1).alias("source"), F.expr("slice(tokens, 2, size(tokens))").alias("target"))
+    moves = sessions.where(F.size("tokens") > 1).select(F.explode(steps).alias("m")).groupBy("m.source", "m.target").agg(F.count("*").alias("moves"))
+    leaving = moves.groupBy("source").agg(F.sum("moves").alias("leaving"))
+    known = links.select("source", "target").distinct().withColumn("linked", F.lit(True))
+    return (moves.join(leaving, "source").join(known, ["source", "target"], "left")
+            .select("source", "target", "moves", (F.col("moves") / F.col("leaving")).alias("share"),
+                    F.coalesce("linked", F.lit(False)).alias("linked")))

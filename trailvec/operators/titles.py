@@ -50,6 +50,25 @@ def items_to_titles(items: DataFrame, sitelinks: DataFrame, lang: str, id_col: s
     return q.join(sl, "id", "inner").select("id", "title")
 
 
+def similar_to_chosen_titles(clean: DataFrame, sitelinks: DataFrame, titles: DataFrame, lang: str = "en", n: int = 30,
+                             min_similarity: float = 0.6, skip: int = 1) -> DataFrame:
+    """Most similar articles of the chosen ``titles`` (a column ``title``), with their item ids.
+
+    Only the chosen articles' own vectors are scored against the table.  Titles
+    compare exactly; those without an article or a vector give no rows.
+    """
+    known = sitelinks.where(F.col("lang") == lang).select("title", "id")
+    chosen = known.join(titles.select("title").distinct(), "title", "left_semi")
+    asked = clean.join(chosen.select(F.col("id").alias("token")).distinct(), "token", "left_semi")
+    pairs = score_pairs(asked.select(F.col("token").alias("key"), F.col("vector").alias("vec")),
+                        clean.select(F.col("token").alias("key"), F.col("vector").alias("vec")),
+                        min_similarity, keep_top=n + skip)
+    ranked = rank_pairs(pairs, n, skip, self_first=True)
+    return (ranked.join(known.select(F.col("id").alias("neighbor"), "title"), "neighbor")
+            .join(chosen.select(F.col("title").alias("query_title"), F.col("id").alias("query")), "query")
+            .select("query_title", "rank", "neighbor", "title", "score"))
+
+
 def similar_titles(clean: DataFrame, sitelinks: DataFrame, lang: str = "en", target: str | None = None,
                    n: int = 10, min_similarity: float = 0.7, skip: int = 1,
                    block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:

@@ -12,6 +12,7 @@ from xxhash import xxh64_intdigest
 from trailvec.llm.components import connected_components
 from trailvec.llm.edited_texts import compare_edits, edited
 from trailvec.llm.minhash import likeness, signatures
+from trailvec.llm.near_copies import near_copy_groups
 from trailvec.llm.simhash import close_links, covering_masks, near_duplicates, signed, text_fingerprints
 
 
@@ -97,3 +98,36 @@ def test_edits_follow_the_order_of_ids(spark, documents):
     assert sorted((-1 if r.doc_id is None else r.doc_id, r.n_chars, r.edited_sha256) for r in found) == expected
     assert compare_edits(documents.limit(0)).count() == 0
     assert np.isclose([r.near_next for r in found if r.doc_id == 0], 1.0).all()
+
+
+def test_near_copies_equal_brute_force(spark):
+    """Chains, dense groups of copies with one change each, and texts that share a passage; all made up for the test."""
+    random.seed(12)
+    passage = [f"p{i}" for i in range(60)]
+    texts = []
+    for group in range(12):
+        words = [f"g{group}w{i}" for i in range(120)]
+        for copy in range(1 + 4 * (group % 4)):
+            if group % 3 == 0:  # a chain: each copy is made from the one before
+                words[8 * copy:8 * copy + 3] = [f"c{group}x{copy}"]
+                texts.append(" ".join(words))
+            else:
+                at = random.randrange(120)
+                texts.append(" ".join([*words[:at], f"c{copy}", *words[at:]]))
+        texts.append(" ".join([*passage, *words[:50]]))
+    texts += [texts[3], texts[3].upper(), "", " \n", None, "two words", "Two words", "two  words more"]
+    sets = []
+    for text in texts:
+        words = (text or "").lower().split()
+        sets.append({tuple(words[i:i + 5]) for i in range(max(len(words) - 4, 1))} if words else set())
+    near = [(i, j) for i, j in itertools.combinations(range(len(texts)), 2)
+            if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    rows = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, node string").repartition(3)
+    assert {r.doc_id: r.component_id for r in near_copy_groups(rows).collect()} == components_of(range(len(texts)), near)
+
+
+def test_near_copies_of_odd_rows(documents):
+    found = near_copy_groups(documents).collect()
+    assert len(found) == documents.count()
+    assert {(0, 0), (1, 0), (3, 3), (4, 3), (5, 3), (9, 9), (None, None)} <= {tuple(r) for r in found}
+    assert near_copy_groups(documents.limit(0)).count() == 0

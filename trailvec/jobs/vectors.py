@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailvec.config import checkpoint_root
 from trailvec.functions.vectors import is_finite_vector, unit
-from trailvec.operators import approx
+from trailvec.operators import approx, clusters
 from trailvec.operators import vectors as vx
 from trailvec.operators.neighbours import rank_pairs, score_pairs
 from trailvec.operators.projection import project_pca as pca
@@ -57,6 +58,12 @@ def project_pca(spark: SparkSession, data_dir: str, k: int = 20, n_items: int =
     return pca(top_items(spark, data_dir, n_items), k)
 
 
+def topic_clusters(spark: SparkSession, data_dir: str, k: int = 40) -> DataFrame:
+    """All items in at most ``k`` topics, each named by its most popular item."""
+    checkpoint_root(spark)
+    return clusters.topic_clusters(clean_vectors(spark, data_dir), k)
+
+
 def shared_embedding_neighbours(spark: SparkSession, data_dir: str, dim: int = 64, n: int = 10,
                                 min_similarity: float = 0.2, skip: int = 1) -> DataFrame:
     """Neighbours over a generic (vec_id, embedding) table with the skip-best-hit rule."""

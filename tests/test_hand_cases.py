@@ -331,3 +331,22 @@ def test_pca_matches_numpy(spark, sf01):
     for i, t in enumerate(toks):
         assert np.allclose(got[t], want[i], atol=1e-6)
     assert np.allclose(np.stack(list(got.values())).mean(axis=0), 0, atol=1e-9)
+
+
+def test_blocks_scored_in_slices_give_the_same_pairs(monkeypatch):
+    import numpy as np
+    import pandas as pd
+
+    from trailvec.operators import neighbours
+
+    vectors = list(np.random.default_rng(1).normal(size=(40, 3)))
+    keys = [f"k{i}" for i in range(40)]
+    queries = pd.DataFrame({"_qkey": keys, "_qvec": vectors})
+    candidates = pd.DataFrame({"_ckey": keys, "_cvec": vectors})
+    for keep_top in (None, 3):
+        score = neighbours._block_scorer(0.1, keep_top, True)
+        monkeypatch.setattr(neighbours, "SCORES", 1 << 23)
+        whole = score(queries, candidates)
+        monkeypatch.setattr(neighbours, "SCORES", 100)  # two queries at a time
+        pd.testing.assert_frame_equal(score(queries, candidates), whole)
+        assert len(whole) and (whole["query"] != whole["neighbor"]).all()

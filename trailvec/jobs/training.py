@@ -82,7 +82,7 @@ def train_embeddings(spark: SparkSession, data_dir: str, corpus: str = CORPUS, d
 
 
 def train_embeddings_negative_sampling(spark: SparkSession, data_dir: str, corpus: str = CORPUS, dim: int = 100,
-                                       release: str = "r1", epochs: int = 10, batches: int = 4,
+                                       release: str = "r1", epochs: int = 10, batches: int | None = None,
                                        seed: int = 1) -> DataFrame:
     """Negative-sampling vectors trained in resumable mini-batches; loss per epoch kept with the release.
 

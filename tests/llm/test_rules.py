@@ -32,6 +32,19 @@ def test_counts_of_odd_texts(documents, vocabulary):
     assert judge_fertility(documents.limit(0), vocabulary("piece_bpe_32k.model")).count() == 0
 
 
+def test_copies_of_a_text_do_not_narrow_the_rules(spark, vocabulary):
+    """The texts are made up for the test: random words of three kinds, and one text that a third of all rows repeat."""
+    random.seed(4)
+    words = "the of and house river mountain considerable weather understanding green table morning to in it was".split()
+    texts = [" ".join(random.choices(words, [random.uniform(0.3, 1) for _ in words], k=200)) for _ in range(240)]
+    kept = []
+    for copies in (0, 120):
+        rows = [(i, t, "en") for i, t in enumerate(texts + texts[:1] * copies)]
+        found = judge_fertility(spark.createDataFrame(rows, "doc_id long, text string, lang string"), vocabulary("piece_bpe_32k.model"))
+        kept.append({r.doc_id for r in found.where("kept").collect() if r.doc_id < len(texts)})
+    assert kept[0] == kept[1] and len(kept[0]) > 230
+
+
 @pytest.fixture(scope="module")
 def labels(spark, sf01):
     return spark.read.parquet(f"{sf01}/labels.parquet")

@@ -25,7 +25,7 @@ SCRIPTS = ("Latin", "Cyrillic", "Greek", "Arabic", "Hebrew", "Devanagari", "Han"
 MEASURES = ("chars_per_token", "byte_share", "token_entropy")
 
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-SCHEMA = f"band string, size_class int, {COUNTS}, n_tokens long, " + ", ".join(f"{m} double" for m in MEASURES)
+SCHEMA = f"text_hash long, band string, size_class int, {COUNTS}, n_tokens long, " + ", ".join(f"{m} double" for m in MEASURES)
 
 
 @lru_cache(maxsize=2)
@@ -76,7 +76,7 @@ def measure_texts(documents: DataFrame, vocabulary_path: str, id_column: str, te
                 band[unnamed] = scripts(texts.take(pa.array(unnamed)))
             by_token = np.maximum(n_tokens, 1)
             yield pa.record_batch([
-                rows.column("id"), pa.array(band.tolist(), pa.string()),
+                rows.column("id"), rows.column("text_hash"), pa.array(band.tolist(), pa.string()),
                 pa.array(np.log2(by_token).astype(np.int32)), pa.array(words.counts()), pa.array(chars),
                 pa.array(per_text(words, matches(words.distinct, SYMBOLS))), pa.array(line_counts(texts)[1]),
                 pa.array(repeated_window_words(words)), pa.array(n_tokens),
@@ -85,14 +85,18 @@ def measure_texts(documents: DataFrame, vocabulary_path: str, id_column: str, te
 
     language = F.col(language_column).cast("string") if language_column else F.lit(None).cast("string")
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"),
-                            language.alias("language"))
+                            language.alias("language")).withColumn("text_hash", F.xxhash64("text"))
     schema = f"id {rows.schema['id'].dataType.simpleString()}, {SCHEMA}"
     names = [field.split()[0] for field in schema.split(", ")]
     return rows.mapInArrow(measured, schema)
 
 
 def fertility_bands(measured: DataFrame, groups: list[str], least: int) -> DataFrame:
-    """Median and spread (from the quartiles) of every measure in each group of at least ``least`` texts."""
+    """Median and spread (from the quartiles) of every measure in each group of at least ``least`` texts.
+
+    Each distinct text counts once, so that copies of one text cannot narrow a band to it.
+    """
+    measured = measured.select("band", "size_class", "text_hash", *MEASURES).distinct()
     quartiles = [F.percentile_approx(m, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 1000).alias(m) for m in MEASURES]
     found = measured.groupBy(*groups).agg(F.count("*").alias("texts"), *quartiles).where(F.col("texts") >= least)
     return found.select(*groups, F.struct(*[

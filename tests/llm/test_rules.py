@@ -45,6 +45,19 @@ def test_copies_of_a_text_do_not_narrow_the_rules(spark, vocabulary):
     assert kept[0] == kept[1] and len(kept[0]) > 230
 
 
+def test_rules_hold_for_few_texts_and_rare_scripts(spark, vocabulary):
+    """The texts are made up for the test: random words, and one text with symbols between its letters."""
+    random.seed(5)
+    english = "the of and house river mountain considerable weather understanding green table morning to in it was".split()
+    greek = "και το σπίτι ποτάμι βουνό είναι καιρός πράσινο τραπέζι πρωί στην από με θάλασσα για άνθρωπος".split()
+    hindi = "और घर नदी पहाड़ है मौसम हरा मेज सुबह में से के लिए समुद्र मनुष्य पानी".split()
+    prose = lambda words: " ".join(random.choices(words, k=150))
+    rows = [(i, prose(english), "en") for i in range(40)] + [(40, re.sub(r"(\w)", r"\1~^", prose(english)), "en")]
+    rows += [(50 + i, prose(words), lang) for i, (words, lang) in enumerate([(greek, "el"), (hindi, "hi"), (greek, None)] * 3)]
+    found = judge_fertility(spark.createDataFrame(rows, "doc_id long, text string, lang string"), vocabulary("piece_bpe_32k.model"))
+    assert {r.doc_id for r in found.where("not kept").collect()} == {40}
+
+
 @pytest.fixture(scope="module")
 def labels(spark, sf01):
     return spark.read.parquet(f"{sf01}/labels.parquet")

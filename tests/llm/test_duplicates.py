@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh64_intdigest
 
+from trailvec.llm import jobs
 from trailvec.llm.components import connected_components
 from trailvec.llm.edited_texts import compare_edits, edited
 from trailvec.llm.minhash import likeness, signatures
@@ -131,3 +132,10 @@ def test_near_copies_of_odd_rows(documents):
     assert len(found) == documents.count()
     assert {(0, 0), (1, 0), (3, 3), (4, 3), (5, 3), (9, 9), (None, None)} <= {tuple(r) for r in found}
     assert near_copy_groups(documents.limit(0)).count() == 0
+
+
+def test_fingerprints_come_with_groups(spark, documents, tmp_path):
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.edited_text_likeness(spark, str(tmp_path)).collect()
+    groups = {r.doc_id: r.component_id for r in found}
+    assert len(found) == documents.count() and groups[0] == groups[1] == groups[2] == 0 and groups[6] == 6

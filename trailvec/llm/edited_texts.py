@@ -63,7 +63,7 @@ def compare_edits(documents: DataFrame, id_column: str = "doc_id", text_column:
     The edited copy takes its second half from the document with the next id;
     the last document's from the first.  ``near_edited`` and ``near_next`` are
     the likeness of the document's fingerprint to those of its copy and of the
-    next document.  ``edited_sha256`` identifies the copy.
+    next document.  ``edited_sha256`` identifies the copy, ``text_md5`` the text.
 
     Ids are whole numbers.  A null text is empty.  Documents without an id come
     first; rows that share an id follow each other in the order of their texts.
@@ -81,7 +81,8 @@ def compare_edits(documents: DataFrame, id_column: str = "doc_id", text_column:
                 pa.array([hashlib.sha256(t.encode()).hexdigest() for t in changed], pa.string()),
                 pa.array(hexadecimal(own[:-1]), pa.string()), pa.array(hexadecimal(copies), pa.string()),
                 pa.array(likeness(own[:-1], copies)), pa.array(likeness(own[:-1], own[1:])),
-            ], ["id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
+                pa.array([hashlib.md5(t.encode()).hexdigest() for t in texts[:-1]], pa.string()),
+            ], ["id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "text_md5"])
 
         for batch in batches:
             for row, text, guest in zip(batch.column("id").to_pylist(), batch.column("text"), batch.column("guest").to_pylist()):
@@ -101,4 +102,4 @@ def compare_edits(documents: DataFrame, id_column: str = "doc_id", text_column:
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     return with_next_in_partition(rows).mapInArrow(
         compared, "id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-                  "near_edited double, near_next double").withColumnRenamed("id", id_column)
+                  "near_edited double, near_next double, text_md5 string").withColumnRenamed("id", id_column)

@@ -1,6 +1,7 @@
 """Groups of near copies by MinHash: signature bands joined in Spark, then the exact Jaccard similarity of each candidate.
 
-The work is done on distinct texts.  Each text's signature is cut into bands,
+The work is done on distinct texts, by their hashes; only texts that share a
+bucket with another one are fetched.  Each text's signature is cut into bands,
 and texts that agree in a whole band meet in a bucket.  A bucket's members are
 first compared with one of them, then with another, which joins dense groups in
 a number of comparisons that grows with their size, not with its square.  What
@@ -28,6 +29,8 @@ BAND = 5
 SLICE_BYTES = 4 << 20
 #: Times that each bucket is compared with one of its members before the pairs that are left.
 TURNS = 2
+#: Hashes of texts that are sent to every executor at most, about 50 MB.
+BROADCAST_NODES = 1_000_000
 
 
 def band_keys(found: np.ndarray, band: int = BAND) -> np.ndarray:
@@ -55,19 +58,40 @@ def most_differing_bits(similarity: float) -> int:
     return int(np.ceil(HASHES * share + 4.5 * np.sqrt(HASHES * share * (1 - share))))
 
 
-def banded(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """``node``, two numbers of last bits, ``band`` and ``key`` for every band of every text."""
+def signed_texts(rows: DataFrame, shingle_words: int) -> DataFrame:
+    """``id``, ``node``, two numbers of last bits and the ``keys`` of all bands for every row."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices_by_bytes(batches, "text", SLICE_BYTES):
-            found = signatures(rows.column("text"), shingle_words)
+        for batch in slices_by_bytes(batches, "text", SLICE_BYTES):
+            found = signatures(batch.column("text"), shingle_words)
             keys, bits = band_keys(found).view(np.int64), last_bits(found)
             offsets = np.arange(len(keys) + 1, dtype=np.int32) * keys.shape[1]
-            yield pa.record_batch([rows.column("node"), pa.array(bits[:, 0]), pa.array(bits[:, 1]),
+            yield pa.record_batch([batch.column("id"), batch.column("node"), pa.array(bits[:, 0]), pa.array(bits[:, 1]),
                                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel()))],
-                                  ["node", "low", "high", "keys"])
+                                  ["id", "node", "low", "high", "keys"])
 
-    found = texts.mapInArrow(cut, "node string, low long, high long, keys array<long>")
-    return found.select("node", "low", "high", F.posexplode("keys").alias("band", "key"))
+    kind = rows.schema["id"].dataType.simpleString()
+    return rows.mapInArrow(cut, f"id {kind}, node string, low long, high long, keys array<long>")
+
+
+def bucket_members(texts: DataFrame) -> DataFrame:
+    """``band``, ``key`` and member ``x`` of every bucket that holds several texts.
+
+    Buckets are found by numbers alone, before the members' other columns are joined.
+    """
+    keys = texts.select(F.xxhash64("node").alias("number"), F.posexplode("keys").alias("band", "key"))
+    shared = keys.groupBy("band", "key").agg(F.min("number").alias("least"), F.max("number").alias("most")).where("least <> most")
+    found = keys.join(shared.select("band", "key"), ["band", "key"])
+    members = texts.select(F.xxhash64("node").alias("number"), F.struct("node", "low", "high", F.col("node").alias("group")).alias("x"))
+    # Should two texts have the same number, each is a member of the other's buckets too, which only adds comparisons.
+    return found.join(members, "number").select("band", "key", "x")
+
+
+def fetched(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """``node`` and ``text`` of the members, each once."""
+    nodes = members.select("x.node").distinct().checkpoint()
+    if nodes.count() <= BROADCAST_NODES:  # spares a shuffle of all texts
+        nodes = F.broadcast(nodes)
+    return rows.join(nodes, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")).checkpoint()
 
 
 def may_be_close(similarity: float) -> Column:
@@ -117,14 +141,26 @@ def near_copy_groups(documents: DataFrame, similarity: float = LEAST_SIMILARITY,
     Documents without an id are rows too, but name a group only if all of it has
     none.  An empty table gives an empty one.
     """
+    rows = documents.select(id_column, F.md5(whole_text(text_column).cast("binary")).alias("node"))
+    groups = text_groups(documents, similarity, shingle_words, id_column, text_column)
+    return rows.join(groups, "node").select(id_column, "component_id")
+
+
+def whole_text(column: str) -> Column:
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
+def text_groups(documents: DataFrame, similarity: float = LEAST_SIMILARITY, shingle_words: int = SHINGLE_WORDS,
+                id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``node``, the MD5 of every distinct text, and the ``component_id`` of its documents as in ``near_copy_groups``."""
     checkpoint_root(documents.sparkSession)
-    rows = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
+    rows = documents.select(F.col(id_column).alias("id"), whole_text(text_column).alias("text"))
     rows = rows.withColumn("node", F.md5(F.col("text").cast("binary")))
-    texts = rows.groupBy("node").agg(F.first("text").alias("text")).checkpoint()
-    ids = rows.select("id", "node").checkpoint()
+    signed = signed_texts(rows, shingle_words).groupBy("node").agg(
+        F.min("id").alias("first_id"), *[F.first(c).alias(c) for c in ("low", "high", "keys")]).checkpoint()
 
-    members = banded(texts, shingle_words).select("band", "key", F.struct("node", "low", "high", F.col("node").alias("group")).alias("x"))
-    apart = in_several_groups(members).checkpoint()
+    apart = bucket_members(signed).checkpoint()
+    texts = fetched(rows, apart)
     compared = links = None
     for turn in range(TURNS + 1):
         if turn < TURNS:  # one member of each bucket, another one in each turn
@@ -143,8 +179,7 @@ def near_copy_groups(documents: DataFrame, similarity: float = LEAST_SIMILARITY,
                 "band", "key", F.struct("node", "low", "high", F.coalesce("group", "node").alias("group")).alias("x"))).checkpoint()
 
     component = connected_components(links)
-    placed = (ids.groupBy("node").agg(F.min("id").alias("first_id")).join(component, "node", "left")
+    placed = (signed.select("node", "first_id").join(component, "node", "left")
               .withColumn("component", F.coalesce("component", "node")).checkpoint())
     named = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    placed = placed.join(named, "component").select("node", "component_id")
-    return ids.join(placed, "node").select(F.col("id").alias(id_column), "component_id")
+    return placed.join(named, "component").select("node", "component_id")

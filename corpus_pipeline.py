@@ -49,9 +49,16 @@ def mix_by_source(spark: SparkSession, documents: DataFrame, data_dir: str) -> D
     return mix_sources(documents).orderBy("mix_slot", "mix_place").select(*documents.columns)
 
 
+def in_written_order(documents: DataFrame) -> DataFrame:
+    """The rows of a Parquet table in the order of its files' numbers; Spark reads large files first."""
+    name = F.col("_metadata.file_name")  # numbers of more than five digits make it longer
+    placed = documents.select("*", F.struct(F.length(name), name, "_metadata.row_index").alias("_place"))
+    return placed.orderBy("_place").drop("_place")
+
+
 def pack_sequences(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Pieces of all documents in sequences of 2,048 tokens."""
-    return jobs.packed_pieces(documents)
+    """Pieces of all documents in sequences of 2,048 tokens, in the order in which the documents were written."""
+    return jobs.packed_pieces(in_written_order(documents))
 
 
 STAGES = [

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from corpus_pipeline import pack_sequences
 from trailvec.llm.packing import Packer, pack_documents
 from trailvec.llm.subwords import subword_encoder
 from trailvec.llm.token_counts import count_tokens, safe_parts
@@ -97,3 +98,15 @@ def test_token_files_round_trip(spark, documents, vocabulary, tmp_path):
     found = [tuple(r) for r in token_checksums(spark, path).orderBy("start").collect()]
     assert found == expected
     assert [r.start for r in read_token_index(spark, path).orderBy("start").collect()] == [r[1] for r in expected]
+
+
+def test_packing_follows_the_written_order(spark, tmp_path):
+    """Texts made up for the test, each longer than a sequence; later files are larger."""
+    random.seed(3)
+    rows = [(i, " ".join(str(random.randrange(10 ** 6)) for _ in range(2100 + 1500 * i))) for i in range(8)]
+    written = spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(4, "doc_id").sortWithinPartitions("doc_id")
+    written.write.parquet(f"{tmp_path}/documents")
+    first = {}
+    for r in pack_sequences(spark, spark.read.parquet(f"{tmp_path}/documents"), "").where("start = 0").collect():
+        first[r.doc_id] = r.sequence_id
+    assert sorted(first, key=first.get) == list(range(8))

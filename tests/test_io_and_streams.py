@@ -161,3 +161,17 @@ def test_streaming_sessions_resume_when_more_files_arrive(spark, sf01, tmp_path)
     want = numbered.groupBy(*ss.CLIENT_COLS, "session_no").agg(
         F.min("ts"), F.max("ts"), F.count(F.lit(1))).drop("session_no")
     assert got == sorted(tuple(r) for r in want.collect())
+
+
+def test_approximate_neighbours_of_a_larger_table(spark):
+    """Vectors made up for the test, without clear clusters."""
+    import numpy as np
+    from trailvec.operators.approx import approx_most_similar
+
+    m = np.random.default_rng(6).normal(size=(12_000, 12))
+    m /= np.linalg.norm(m, axis=1, keepdims=True)
+    table = spark.createDataFrame([(str(i), v) for i, v in enumerate(m.tolist())], "token string, vector array<double>")
+    found = {(r.query, r.neighbor) for r in approx_most_similar(table).collect()}
+    queries = range(0, len(m), 40)
+    true = {(str(q), str(i)) for q in queries for i in np.argsort(-(m @ m[q]))[1:11]}
+    assert len(true & found) / len(true) > 0.9

@@ -134,5 +134,5 @@ SELECT query, CAST(rn - 1 AS INTEGER) AS rank, neighbor, score FROM r WHERE rn B
 
 
 def approx_most_similar(spark: SparkSession, data_dir: str, n: int = 10, min_similarity: float = 0.5,
-                        skip: int = 1, probes: int = 8) -> DataFrame:
+                        skip: int = 1, probes: int | None = None) -> DataFrame:
     return approx.approx_most_similar(clean_vectors(spark, data_dir), n, min_similarity, skip, probes=probes)

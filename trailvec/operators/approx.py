@@ -6,7 +6,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailvec.config import checkpoint_root
@@ -84,15 +84,48 @@ def _nearest_centroids(centroids: np.ndarray, probes: int):
     return assign
 
 
+def probes_for_recall(side: DataFrame, centroids: np.ndarray, neighbours: int, min_similarity: float, recall: float,
+                      seed: int, sample: int = 500) -> int:
+    """Cells to probe so that a sample of queries finds that share of its true neighbours.
+
+    The sampled queries are compared with every row, in one pass; each task
+    returns its best ``neighbours`` of every query with the place of their cell
+    among the query's nearest ones.
+    """
+    drawn = side.orderBy(F.xxhash64(F.lit(seed + 1), F.col("key")), F.col("key")).limit(sample).select("vec").collect()
+    queries = np.stack([np.asarray(r["vec"], dtype=np.float64) for r in drawn])
+    places = np.argsort(np.argsort(-(queries @ centroids.T), axis=1, kind="stable"), axis=1)
+
+    def compared(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            m = np.stack(pdf["vec"].to_numpy()).astype(np.float64)
+            cell = (m @ centroids.T).argmax(axis=1)
+            scores = queries @ m.T
+            best = np.argsort(-scores, axis=1, kind="stable")[:, :neighbours]
+            query = np.repeat(np.arange(len(queries)), best.shape[1])
+            found = pd.DataFrame({"query": query, "score": scores[query, best.ravel()], "place": places[query, cell[best.ravel()]]})
+            yield found[found["score"] >= min_similarity]
+
+    ranked = side.mapInPandas(compared, "query int, score double, place int").withColumn(
+        "rank", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "place")))
+    # The first is the query itself.  At most ``sample`` times ``neighbours`` rows.
+    needed = sorted(r["place"] for r in ranked.where((F.col("rank") > 1) & (F.col("rank") <= neighbours)).select("place").collect())
+    return needed[math.ceil(recall * len(needed)) - 1] + 1 if needed else 1
+
+
 def approx_most_similar(clean: DataFrame, n: int = 10, min_similarity: float = 0.5, skip: int = 1,
-                        centroids: int | None = None, probes: int = 8, bucket_rows: int = DEFAULT_BLOCK_ROWS,
+                        centroids: int | None = None, probes: int | None = None, recall: float = 0.95, bucket_rows: int = DEFAULT_BLOCK_ROWS,
                         seed: int = 11) -> DataFrame:
     """Approximate top-n neighbours (same columns and tie rules as the exact search).
 
     Inverted-file search: a sample of the vectors serves as centroids
     (about sqrt(N) of them, chosen by a seeded hash, so their number is a
     proven bound on what reaches the driver); each candidate is filed under
-    its nearest centroid and each query probes its ``probes`` nearest.
+    its nearest centroid and each query probes its ``probes`` nearest; by
+    default as many as a sample of queries needs to find ``recall`` of its true
+    neighbours, since more cells have to be probed as the table grows.
     Scoring then happens only inside shared buckets, with buckets split
     into blocks of at most ``bucket_rows`` rows, so a crowded bucket
     never becomes one hot task.  Scores are exact dot products.
@@ -111,6 +144,8 @@ def approx_most_similar(clean: DataFrame, n: int = 10, min_similarity: float = 0
     if not sample:
         return clean.sparkSession.createDataFrame([], "query string, rank int, neighbor string, score double")
     cents = np.stack([np.asarray(r["vec"], dtype=np.float64) for r in sample])
+    if probes is None:
+        probes = probes_for_recall(side, cents, n + max(skip, 1), min_similarity, recall, seed)
     assigned = side.mapInPandas(_nearest_centroids(cents, probes),
                                 "key string, vec array<double>, buckets array<int>").checkpoint()
     cands = assigned.select("key", "vec", F.col("buckets")[0].alias("bucket"))

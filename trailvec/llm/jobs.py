@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailvec.config import output_root
+from trailvec.llm.alignment import align_tokenizers
 from trailvec.llm.edited_texts import compare_edits
 from trailvec.llm.fertility import judge_fertility
 from trailvec.llm.language_id import fit_language_model, identify_languages
@@ -21,6 +22,7 @@ from trailvec.llm.language_id import labelled_sample as language_sample
 from trailvec.llm.mixing import mix_sources
 from trailvec.llm.near_copies import text_groups
 from trailvec.llm.packing import pack_documents
+from trailvec.llm.personal_data import FORMS, find_personal_data
 from trailvec.llm.quality import QualityModel, fit_quality_model, labelled_sample, score_quality
 from trailvec.llm.simhash import near_duplicates
 from trailvec.llm.token_counts import count_tokens
@@ -120,3 +122,19 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path, fitting rule and verdict of every page's url."""
     return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def personal_data_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many values of each kind every document holds, where they stand, and where terms that disclose them do."""
+    found = find_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "personal_data")
+    listed = lambda rows: F.array_join(F.transform(rows, lambda r: F.concat_ws(":", r["kind"], r["start"], r["end"])), ",")
+    base = F.filter("personal_data", lambda r: r["kind"] != "term")
+    kinds = F.transform("personal_data", lambda r: r["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in FORMS]
+    return found.select("doc_id", *counts, F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
+                        listed(F.col("personal_data")).alias("spans"))
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two public vocabularies cover every document, and how usual their links are in all documents."""
+    return align_tokenizers(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))

@@ -34,22 +34,24 @@ def is_plain(word: str) -> bool:
 
 
 @lru_cache(maxsize=4)
-def subword_encoder(path: str) -> SubwordEncoder:
+def subword_encoder(path: str, special_as_text: bool = False) -> SubwordEncoder:
     """The worker's encoder of a tokenizer file, kept with its known words between tasks."""
-    return SubwordEncoder(path)
+    return SubwordEncoder(path, special_as_text=special_as_text)
 
 
 class SubwordEncoder:
     """Encodes Arrow arrays of texts; null counts as the empty text.
 
     ``max_known`` bounds the plain words kept; beyond it the memory starts afresh.
+    With ``special_as_text``, strings of special tokens inside a text are ordinary text.
     """
 
-    def __init__(self, path: str, max_known: int = 500_000):
+    def __init__(self, path: str, max_known: int = 500_000, special_as_text: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = special_as_text
         self.keeps_space = bool(self._ids(" "))
         self.lowers = self._ids("A") == self._ids("a")
         as_text = self.tokenizer.pre_tokenizer.pre_tokenize_str

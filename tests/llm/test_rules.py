@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 from trailvec.llm import jobs
 from trailvec.llm.fertility import judge_fertility
 from trailvec.llm.language_id import LanguageModel, fit_language_model, identify_languages
-from trailvec.llm.mixing import cycle_shares, cycle_slots, mix_sources
+from trailvec.llm.mixing import block_slots, mix_sources
 from trailvec.llm.quality import rising_curve, score_quality
-from trailvec.llm.url_reputation import judge_urls
+from trailvec.llm.url_reputation import host_reputation, judge_urls
 
 
 def test_counts_of_odd_texts(documents, vocabulary):
@@ -81,8 +82,6 @@ def test_quality_without_labels(documents):
 
 
 def test_rising_curve_never_falls():
-    import numpy as np
-
     random.seed(2)
     scores = np.array([random.random() for _ in range(500)])
     knots, shares = rising_curve(scores, (scores + np.array([random.gauss(0, 0.3) for _ in scores]) > 0.5).astype(float))
@@ -103,14 +102,16 @@ def test_languages_of_odd_texts(spark, documents):
     assert isinstance(untrained, LanguageModel) and untrained.predict(pa.array(["a", None]))[0] == ["und", "und"]
 
 
-def test_slots_stay_within_one_block():
+@pytest.mark.parametrize("weights", [[1 / 3, 1 / 3, 1 / 3], [0.0002, 0.3333, 0.6665], None])
+def test_slots_stay_within_one_block(weights):
     random.seed(1)
-    for _ in range(40):
-        shares = cycle_shares([random.random() ** 3 + 1e-3 for _ in range(random.randint(1, 30))], 1000)
-        done = [0] * len(shares)
-        for t, source in enumerate(cycle_slots(shares), 1):
-            done[source] += 1
-            assert all(abs(n - share * t / 1000) < 1 for n, share in zip(done, shares))
+    weights = weights or [random.random() ** 3 + 1e-3 for _ in range(30)]
+    shares, slots = np.array(weights) / sum(weights), 100_000
+    found = block_slots(weights, [int(share * slots) + 2 for share in shares])
+    for share, own in zip(shares, found):
+        done = np.bincount([slot for slot in own if slot < slots], minlength=slots).cumsum()
+        assert np.abs(done - share * np.arange(1, slots + 1)).max() < 1 + 1e-6
+    assert len({slot for own in found for slot in own}) == sum(map(len, found))
 
 
 def test_mixing_keeps_rows_and_shares(spark, documents):
@@ -126,6 +127,58 @@ def test_mixing_keeps_rows_and_shares(spark, documents):
             assert abs(sum(slot < t for slot, s in blocks if s == source) - weight * t) < 1
 
 
+def test_mixing_leaves_other_columns_alone(spark):
+    """Rows made up for the test: repeated and missing ids, and columns named like those that the operator might use."""
+    rows = [(i % 3 or None, f"s{i % 2}", i, i + 1, i + 2, i + 3) for i in range(40)]
+    names = ["doc_id", "source", "hash", "row", "before", "slots"]
+    mixed = mix_sources(spark.createDataFrame(rows, names), block=4)
+    assert mixed.columns == [*names, "mix_slot", "mix_place"]
+    found = mixed.collect()
+    assert sorted((r[2:6] for r in found)) == sorted(r[2:] for r in rows) and len({r[6:] for r in found}) == 40
+    assert {r.mix_slot for r in mix_sources(spark.createDataFrame(rows, names), block=4, most_blocks=2).collect()} == {0, 1}
+
+
+def expected_reputation(hosts):
+    """Shares of hosts given as (host, domain, suffix, good, judged), each level shrunk towards the next."""
+    def level(groups, parents):
+        beyond = full = 0
+        for parent in parents:
+            own = [(g, n) for key, p, g, n in groups if p == parent and n]
+            if own:
+                total = sum(n for _, n in own)
+                middle = sum(g for g, _ in own) / total
+                beyond += sum(n * (g / n - middle) ** 2 for g, n in own) - middle * (1 - middle) * (len(own) - 1)
+                full += middle * (1 - middle) * (total - sum(n * n for _, n in own) / total - len(own) + 1)
+        strength = min(max(full / beyond - 1, 1), 1000) if full > 0 and beyond > 0 else 1000
+        return {key: (g + strength * parents[p]) / (n + strength) for key, p, g, n in groups}
+
+    def summed(rows):
+        sums = {}
+        for key, parent, good, judged in rows:
+            old = sums.get(key, (parent, 0, 0))
+            sums[key] = (parent, old[1] + good, old[2] + judged)
+        return [(key, *value) for key, value in sums.items()]
+
+    domains = summed([(d, s, g, n) for _, d, s, g, n in hosts])
+    suffixes = summed([(s, 0, g, n) for _, s, g, n in domains])
+    every = {0: (sum(g for *_, g, _ in suffixes) + 1) / (sum(n for *_, n in suffixes) + 2)}
+    return level([(h, d, g, n) for h, d, _, g, n in hosts], level(domains, level(suffixes, every)))
+
+
+def test_reputation_equals_the_posterior(spark):
+    random.seed(7)
+    hosts = []
+    for suffix in ("com", "org", "co.uk"):
+        for d in range(6):
+            liked = random.random()
+            for h in range(random.randint(1, 5)):
+                judged = random.choice([0, 1, 3, 20, 150])
+                hosts.append((f"h{h}.d{d}.{suffix}", f"d{d}.{suffix}", suffix, sum(random.random() < liked for _ in range(judged)), judged))
+    rows = [(h, i < good if i < judged else None) for h, _, _, good, judged in hosts for i in range(judged + 1)]
+    found = {r.host: r.share for r in host_reputation(spark.createDataFrame(rows, "host string, good boolean")).collect()}
+    assert found == pytest.approx(expected_reputation(hosts))
+
+
 def test_urls(spark):
     urls = ["HTTP://Sub.Example.ORG/es/a?b#c", "https://x.org/en/1", "https://example.org/en/12", "http://a.com/fr/1", "http://a.com/fr?x",
             "no scheme", None, "http://bad.com/de/1", "x://h#/a/", "http://a\nb.net/p://q"]

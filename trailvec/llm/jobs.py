@@ -75,8 +75,8 @@ def fertility_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return fertility(read_table(spark, data_dir, "documents"))
 
 
-def fertility(documents: DataFrame) -> DataFrame:
-    return judge_fertility(documents, tokenizer_file("piece_bpe_32k.model"))
+def fertility(documents: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    return judge_fertility(documents, tokenizer_file("piece_bpe_32k.model"), id_column)
 
 
 def crc_remainder(column: str, divisor: int) -> Column:

@@ -90,7 +90,9 @@ def labelled_sample(documents: DataFrame, each: int = 600, id_column: str = "doc
     """
     rows = documents.where(F.col(language_column).isNotNull() & F.col(text_column).isNotNull())
     share = rows.groupBy(F.col(language_column).alias("language")).agg((F.lit(float(each)) / F.count("*")).alias("share"))
-    place = F.pmod(F.xxhash64(F.col(id_column), F.lit("sample")), F.lit(1_000_003)) / 1_000_003.0
+    # Without an id, the text tells rows apart.
+    own = F.when(F.col(id_column).isNull(), F.xxhash64(text_column, F.lit("sample"))).otherwise(F.xxhash64(id_column, F.lit("sample")))
+    place = F.pmod(own, F.lit(1_000_003)) / 1_000_003.0
     return (rows.select(F.col(text_column).alias("text"), F.col(language_column).alias("language"), place.alias("place"))
             .join(F.broadcast(share), "language").where("place < share").select("text", "language"))
 

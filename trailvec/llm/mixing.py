@@ -2,90 +2,91 @@
 
 Time runs in slots of one block each.  The k-th block of a source with weight w
 is released at slot floor(k / w) and due by ceil((k + 1) / w); taking the
-released block with the earliest deadline in every slot meets all deadlines,
-so that after any number of slots each source is less than one block away from
-its share.  Weights are whole numbers of blocks in a cycle; the schedule of one
-cycle repeats, which makes a block's slot a matter of arithmetic.
+released block with the earliest deadline in every slot meets all deadlines, so
+that after any number of slots each source is less than one block away from its
+share.  The schedule is worked out for all blocks, with exact fractions; its
+length is bounded, as larger tables are dealt in larger blocks.
 """
 
 from __future__ import annotations
 
 import heapq
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Rows of a source are counted in this many buckets, so that a large source is many tasks' work.
 BUCKETS = 1024
+#: Blocks of all sources together, the length of the schedule that is sent to every executor.
+MOST_BLOCKS = 400_000
 
 
-def cycle_shares(weights: list[float], cycle: int) -> list[int]:
-    """Blocks of each source in a cycle: at least one each, ``cycle`` in all, as near to the weights as can be."""
-    total = sum(weights)
-    exact = [w / total * cycle for w in weights]
-    shares = [max(1, int(x)) for x in exact]
-    while sum(shares) != cycle:
-        up = 1 if sum(shares) < cycle else -1
-        i = max((i for i in range(len(shares)) if up > 0 or shares[i] > 1), key=lambda i: (up * (exact[i] - shares[i]), -i))
-        shares[i] += up
-    return shares
+def block_slots(weights: list[float], blocks: list[int]) -> list[list[int]]:
+    """The slots of every source's blocks, by earliest deadline among released blocks.
 
-
-def cycle_slots(shares: list[int]) -> list[int]:
-    """The source of every slot of one cycle, by earliest deadline among released blocks."""
-    cycle = sum(shares)
-    released = [[] for _ in range(cycle)]
-    for source, share in enumerate(shares):
-        for k in range(share):
-            released[k * cycle // share].append((-(-(k + 1) * cycle // share), source))
-    ready, slots = [], []
-    for new in released:
-        for block in new:
-            heapq.heappush(ready, block)
-        slots.append(heapq.heappop(ready)[1])
+    A source that has run out leaves its slots empty.
+    """
+    exact = [Fraction(w) for w in weights]
+    gaps = [sum(exact) / w for w in exact]  # slots from one block to the next
+    slots: list[list[int]] = [[] for _ in weights]
+    waiting = [(0, source) for source, n in enumerate(blocks) if n]
+    ready: list[tuple[int, int]] = []
+    slot = 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            source = heapq.heappop(waiting)[1]
+            due = (len(slots[source]) + 1) * gaps[source].numerator
+            heapq.heappush(ready, (-(-due // gaps[source].denominator), source))
+        source = heapq.heappop(ready)[1]
+        slots[source].append(slot)
+        if len(slots[source]) < blocks[source]:  # its next block
+            heapq.heappush(waiting, (len(slots[source]) * gaps[source].numerator // gaps[source].denominator, source))
+        slot += 1
     return slots
 
 
 def mix_sources(documents: DataFrame, weights: dict[str | None, float] | None = None, block: int = 64,
-                evenness: float = 0.5, source_column: str = "source", id_column: str = "doc_id") -> DataFrame:
+                evenness: float = 0.5, source_column: str = "source", id_column: str = "doc_id",
+                most_blocks: int = MOST_BLOCKS) -> DataFrame:
     """All columns of ``documents`` with ``mix_slot`` and ``mix_place``, the order in which to read them.
 
     ``block`` documents of a source share a slot; ``mix_place`` orders them.
-    ``weights``: share of each source in documents; sources without one, and all
-    when none are given, weigh their number of documents to the power
+    Tables of more than ``most_blocks`` such blocks are dealt in larger ones.
+    ``weights``: share of each source in documents, above 0; sources without one,
+    and all when none are given, weigh their number of documents to the power
     ``evenness``.  Every document is kept: once a source has run out, its slots
     are passed over.  Null is a source of its own.  Within a source the order
     is that of a hash of the id, so that it does not follow the input's order;
-    repeated ids stay side by side.  Columns named ``mix_slot`` and
-    ``mix_place`` are replaced.
+    rows that repeat an id stay side by side.  Columns named ``mix_slot`` and
+    ``mix_place`` are replaced; others keep their names and values.
 
     The list of sources, one row each, is held by the driver.
     """
-    rows = documents.drop("mix_slot", "mix_place").withColumn("_hash", F.xxhash64(F.col(id_column), F.lit("mix")))
-    rows = rows.withColumn("_bucket", F.pmod(F.col("_hash"), F.lit(BUCKETS)).cast("int"))
-    sizes = rows.groupBy(F.col(source_column).alias("_source"), "_bucket").agg(F.count("*").alias("_n"))
-    before = Window.partitionBy("_source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_source", "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    offsets = offsets.groupBy("_source").agg(F.map_from_entries(F.collect_list(F.struct("_bucket", "_before"))).alias("_before"))
-    totals = sorted(((r["_source"], r["n"]) for r in sizes.groupBy("_source").agg(F.sum("_n").alias("n")).collect()),
+    own = [c for c in documents.columns if c not in ("mix_slot", "mix_place")]
+    rows = documents.select(F.struct(*own).alias("row"), F.col(source_column).alias("source"), F.xxhash64(F.col(id_column), F.lit("mix")).alias("hash"))
+    # Rows without an id are spread by all they hold, so that no bucket has them all.
+    rows = rows.withColumn("hash", F.when(F.col(f"row.`{id_column}`").isNull(), F.xxhash64("row")).otherwise(F.col("hash")))
+    rows = rows.withColumn("bucket", F.pmod(F.col("hash"), F.lit(BUCKETS)).cast("int"))
+    sizes = rows.groupBy("source", "bucket").agg(F.count("*").alias("n"))
+    before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("source", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    offsets = offsets.groupBy("source").agg(F.map_from_entries(F.collect_list(F.struct("bucket", "before"))).alias("before"))
+    totals = sorted(((r.source, r.n) for r in sizes.groupBy("source").agg(F.sum("n").alias("n")).collect()),
                     key=lambda r: (r[0] is not None, r[0]))
     known = weights or {}
-    numbers = [known.get(source, float(n) ** evenness) for source, n in totals]
-    cycle = max(1000, 20 * len(numbers))
-    shares = cycle_shares(numbers, cycle) if numbers else []
-    slots: list[list[int]] = [[] for _ in shares]
-    for slot, source in enumerate(cycle_slots(shares)):
-        slots[source].append(slot)
-    # One row for each source, with the slots of its blocks in a cycle: as long in all as the cycle.
+    block = max(block, -(-sum(n for _, n in totals) // most_blocks))
+    slots = block_slots([known.get(source, float(n) ** evenness) for source, n in totals], [-(-n // block) for _, n in totals])
+    # One row for each source, with the slot of each of its blocks.
     plan = documents.sparkSession.createDataFrame([(source, slots[i]) for i, (source, _) in enumerate(totals)],
-                                                  f"_source {rows.schema[source_column].dataType.simpleString()}, _slots array<long>")
+                                                  f"source {rows.schema['source'].dataType.simpleString()}, slots array<long>")
     # One row for each source again, with at most ``BUCKETS`` numbers.
-    placed = offsets.join(F.broadcast(plan), offsets["_source"].eqNullSafe(plan["_source"])).drop(plan["_source"])
-    rank = F.row_number().over(Window.partitionBy(source_column, "_bucket").orderBy("_hash", id_column)) - 1
-    return (rows.withColumn("_rank", rank)
-            .join(F.broadcast(placed), rows[source_column].eqNullSafe(placed["_source"]))
-            .withColumn("_number", F.col("_before")[F.col("_bucket")] + F.col("_rank"))
-            .withColumn("_block", F.expr(f"_number div {block}"))
-            .withColumn("mix_slot", F.expr(f"(_block div size(_slots)) * {cycle} + _slots[cast(_block % size(_slots) as int)]"))
-            .withColumn("mix_place", F.expr(f"_number % {block}"))
-            .select(*documents.drop("mix_slot", "mix_place").columns, "mix_slot", "mix_place"))
+    placed = offsets.join(F.broadcast(plan), offsets["source"].eqNullSafe(plan["source"])).drop(plan["source"])
+    rank = F.row_number().over(Window.partitionBy("source", "bucket").orderBy("hash")) - 1
+    return (rows.withColumn("rank", rank)
+            .join(F.broadcast(placed), rows["source"].eqNullSafe(placed["source"]))
+            .select("row", "slots", (F.col("before")[F.col("bucket")] + F.col("rank")).alias("number"))
+            .select("row.*", F.col("slots")[F.expr(f"cast(number div {block} as int)")].alias("mix_slot"),
+                    F.expr(f"number % {block}").alias("mix_place")))

@@ -2,9 +2,10 @@
 
 The share of good pages of a host is shrunk towards that of its registered
 domain, which is shrunk towards its suffix, and that towards all pages: each
-level's posterior is the next one's beta prior.  A host is blocked only when
-even the upper bound of its posterior is poor, so that little evidence blocks
-nothing.
+level's posterior is the next one's beta prior.  How many pages a prior counts
+for is estimated at each level from how far its groups lie apart.  A host is
+blocked only when even the upper bound of its posterior is poor, so that little
+evidence blocks nothing.
 """
 
 from __future__ import annotations
@@ -42,41 +43,66 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     return rule, verdict
 
 
-def suffix(host: Column) -> Column:
-    """The last label of a host."""
-    return F.substring_index(host, ".", -1)
+#: Endings under which domains are registered, beside those of one label.
+SUFFIXES = ("ac.jp", "ac.nz", "ac.uk", "ac.za", "co.id", "co.il", "co.in", "co.jp", "co.ke", "co.kr", "co.nz", "co.th", "co.uk", "co.za",
+            "com.ar", "com.au", "com.br", "com.cn", "com.co", "com.hk", "com.mx", "com.my", "com.ng", "com.pe", "com.ph", "com.pk",
+            "com.pl", "com.sg", "com.tr", "com.tw", "com.ua", "com.vn", "edu.au", "edu.cn", "gov.au", "gov.br", "gov.cn", "gov.in",
+            "gov.uk", "ne.jp", "net.au", "net.br", "net.nz", "nhs.uk", "or.jp", "or.kr", "org.au", "org.br", "org.nz", "org.uk", "org.za")
 
 
-def registered_domain(host: Column) -> Column:
-    """The last two labels of a host."""
-    return F.substring_index(host, ".", -2)
+def domain_levels(host: Column, suffixes: Sequence[str]) -> tuple[Column, Column]:
+    """The registered domain of a host and the suffix that it is registered under; a numeric address is its own domain."""
+    last = F.substring_index(host, ".", -1)
+    listed = F.substring_index(host, ".", -2).isin(*suffixes)
+    domain = F.when(host.rlike(r"\A[0-9.]+\z"), host).when(listed, F.substring_index(host, ".", -3)).otherwise(F.substring_index(host, ".", -2))
+    return domain, F.when(listed, F.substring_index(host, ".", -2)).otherwise(last)
 
 
-def host_reputation(outcomes: DataFrame, prior_pages: float = 20.0, bound: float = 2.0) -> DataFrame:
+def prior_pages(groups: DataFrame, parent: str, least: float = 1.0, most: float = 1000.0) -> Column:
+    """For how many judged pages the share of a ``parent`` counts in each of its groups.
+
+    ``groups`` has a row for each group with judged pages: ``good``, ``judged`` and
+    its parent.  By the method of moments: the more the groups' shares differ
+    beyond what chance explains, the less the parent says about them.  Bounded to
+    ``least`` and ``most``, which also holds where all groups agree.
+    """
+    share = F.col("good") / F.col("judged")
+    sums = groups.where("judged > 0").groupBy(parent).agg(
+        F.sum("good").alias("good"), F.sum("judged").alias("judged"), F.count("*").alias("groups"),
+        F.sum(F.col("judged") * F.col("judged").cast("double")).alias("squares"), F.sum(F.col("judged") * share * share).alias("spread"))
+    middle = F.col("good") / F.col("judged")
+    noise = middle * (1 - middle)
+    sums = sums.agg(F.sum(F.col("spread") - F.col("judged") * middle * middle - noise * (F.col("groups") - 1)).alias("beyond"),
+                    F.sum(noise * (F.col("judged") - F.col("squares") / F.col("judged") - F.col("groups") + 1)).alias("full"))
+    likeness = F.col("beyond") / F.col("full")  # of two pages of a group: 0 by chance alone, 1 if groups are all good or all bad
+    found = F.when((F.col("full") > 0) & (likeness > 0), 1 / likeness - 1).otherwise(most)
+    return sums.select(F.greatest(F.lit(least), F.least(F.lit(most), found))).scalar()
+
+
+def host_reputation(outcomes: DataFrame, bound: float = 2.0, suffixes: Sequence[str] = SUFFIXES) -> DataFrame:
     """``share`` of good pages and its ``upper`` bound for every ``host`` of ``outcomes``.
 
     ``outcomes`` has rows ``host``, ``good`` (true, false, or null for a page
-    that nobody judged).  Each level counts as ``prior_pages`` pages for the one
-    below.  ``upper`` lies ``bound`` standard deviations of the beta posterior above
-    its mean.  Counts are summed by host first, so a host with a third of all
-    pages is a single row from then on.
+    that nobody judged).  ``upper`` lies ``bound`` standard deviations of the beta
+    posterior above its mean.  Counts are summed by host first, so a host with a
+    third of all pages is a single row from then on.
     """
     hosts = outcomes.groupBy("host").agg(F.count_if("good").alias("good"), F.count("good").alias("judged"))
-    hosts = hosts.select("host", registered_domain(F.col("host")).alias("domain"), suffix(F.col("host")).alias("suffix"),
-                         "good", "judged")
-    domains = hosts.groupBy("domain", "suffix").agg(F.sum("good").alias("domain_good"), F.sum("judged").alias("domain_judged"))
-    suffixes = domains.groupBy("suffix").agg(F.sum("domain_good").alias("suffix_good"), F.sum("domain_judged").alias("suffix_judged"))
-    every = Window.partitionBy()  # over the list of suffixes, one row each
-    all_share = (F.sum("suffix_good").over(every) + 1) / (F.sum("suffix_judged").over(every) + 2)
-
-    def shrunk(good: str, judged: str, towards: str) -> Column:
-        return (F.col(good) + prior_pages * F.col(towards)) / (F.col(judged) + prior_pages)
-
-    suffixes = suffixes.withColumn("all_share", all_share).select(
-        "suffix", shrunk("suffix_good", "suffix_judged", "all_share").alias("suffix_share"))
-    domains = domains.join(suffixes, "suffix").select("domain", shrunk("domain_good", "domain_judged", "suffix_share").alias("domain_share"))
-    judged = hosts.join(domains, "domain").withColumn("share", shrunk("good", "judged", "domain_share"))
-    deviation = F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("judged") + prior_pages + 1))
+    domain, suffix = domain_levels(F.col("host"), suffixes)
+    hosts = hosts.select("host", domain.alias("domain"), suffix.alias("suffix"), "good", "judged")
+    domains = hosts.groupBy("domain", "suffix").agg(F.sum("good").alias("good"), F.sum("judged").alias("judged"))
+    ends = domains.groupBy("suffix").agg(F.sum("good").alias("good"), F.sum("judged").alias("judged")).withColumn("all", F.lit(0))
+    every = ends.select((F.coalesce(F.sum("good"), F.lit(0)) + 1) / (F.coalesce(F.sum("judged"), F.lit(0)) + 2)).scalar()
+
+    def shrunk(groups: DataFrame, parent: str) -> DataFrame:
+        """``share`` of every group, towards its ``parent_share``, and the ``strength`` of that."""
+        share = (F.col("good") + F.col("strength") * F.col("parent_share")) / (F.col("judged") + F.col("strength"))
+        return groups.withColumn("strength", prior_pages(groups, parent)).withColumn("share", share)
+
+    ends = shrunk(ends.withColumn("parent_share", every), "all").select("suffix", F.col("share").alias("parent_share"))
+    domains = shrunk(domains.join(ends, "suffix"), "suffix").select("domain", "suffix", F.col("share").alias("parent_share"))
+    judged = shrunk(hosts.join(domains, ["domain", "suffix"]), "domain")
+    deviation = F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("judged") + F.col("strength") + 1))
     return judged.select("host", "judged", "share", F.least(F.col("share") + bound * deviation, F.lit(1.0)).alias("upper"))
 
 

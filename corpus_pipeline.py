@@ -21,44 +21,53 @@ from trailvec.llm.simhash import near_duplicates
 
 def classify_quality(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality model scores at least 0.3, learnt from those among them that have labels."""
-    scored = score_quality(documents, jobs.quality_model(spark, documents, data_dir))
-    return scored.where(F.col("quality_score") >= jobs.LEAST_QUALITY).select(*documents.columns)
+    packed = documents.select(F.struct("*").alias("row"), F.col("text"))
+    scored = score_quality(packed, jobs.quality_model(spark, documents, data_dir))
+    return scored.where(F.col("quality_score") >= jobs.LEAST_QUALITY).select("row.*")
 
 
 def apply_quality_rules(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the word and token fertility rules; those without an id are not judged and stay."""
-    rejected = jobs.fertility(documents).where("not kept").select("doc_id").distinct()
-    return documents.join(rejected, "doc_id", "left_anti").select(*documents.columns)
+    """Documents that pass the word and token fertility rules.
+
+    Verdicts are found again by language and text, on which alone they rest, so
+    missing and repeated ids do not matter.
+    """
+    judged = F.md5(F.to_json(F.struct("lang", "text")).cast("binary"))
+    rejected = jobs.fertility(documents.select("lang", "text", judged.alias("judged")), "judged").where("not kept").select("judged").distinct()
+    packed = documents.select(F.struct("*").alias("row"), judged.alias("judged"))
+    return packed.join(rejected, "judged", "left_anti").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near copies; those without an id stay.
+    """One document of every group of near copies: that with the smallest id, and of these the smallest hash of the text.
 
-    Of rows that repeat an id, one stays.
+    Id and text together tell rows apart, so different texts that share an id, or have none, are judged each.
     """
-    groups = near_duplicates(documents).where("doc_id is not null")
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = documents.join(copies, "doc_id", "left_anti").select(*documents.columns)
-    if groups.groupBy("doc_id").count().where("count > 1").isEmpty():
-        return kept
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id is null"))
+    own = F.struct("doc_id", F.md5(F.col("text").cast("binary")).alias("text_md5"))
+    groups = near_duplicates(documents.select(own.alias("own"), "text"), id_column="own")
+    copies = groups.where("own <> component_id").select("own").distinct()
+    kept = documents.select(F.struct("*").alias("row"), own.alias("own")).join(copies, "own", "left_anti")
+    if not groups.groupBy("own").count().where("count > 1").isEmpty():  # whole rows repeat
+        kept = kept.dropDuplicates(["own"])
+    return kept.select("row.*")
 
 
 def mix_by_source(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """All documents, in an order that holds every source near its target share."""
-    return mix_sources(documents).orderBy("mix_slot", "mix_place").select(*documents.columns)
+    mixed = mix_sources(documents.select(F.struct("*").alias("row"), "doc_id", "source"))
+    return mixed.orderBy("mix_slot", "mix_place").select("row.*")
 
 
 def in_written_order(documents: DataFrame) -> DataFrame:
     """The rows of a Parquet table in the order of its files' numbers; Spark reads large files first."""
     name = F.col("_metadata.file_name")  # numbers of more than five digits make it longer
-    placed = documents.select("*", F.struct(F.length(name), name, "_metadata.row_index").alias("_place"))
-    return placed.orderBy("_place").drop("_place")
+    placed = documents.select(F.struct("*").alias("row"), F.struct(F.length(name), name, "_metadata.row_index").alias("place"))
+    return placed.orderBy("place").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Pieces of all documents in sequences of 2,048 tokens, in the order in which the documents were written."""
-    return jobs.packed_pieces(in_written_order(documents))
+    return jobs.packed_pieces(in_written_order(documents.select("doc_id", "text")))
 
 
 STAGES = [

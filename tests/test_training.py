@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from trailvec.operators import training as tr
-from trailvec.operators.evaluation import cooccurrence_margin
+from trailvec.operators.block_training import train_in_blocks, window_pairs
+from trailvec.operators.evaluation import cooccurrence_margin, neighbour_agreement
 from trailvec.operators.word2vec import train_negative_sampling, train_word2vec
 
 TOPICS = [[f"t{t}w{w}" for w in range(10)] for t in range(4)]
@@ -41,6 +42,64 @@ def test_mllib_recovers_planted_topics(planted):
     assert nearest_topic_share(vectors) >= 0.9
 
 
+@pytest.mark.parametrize("blocks", [1, 7])
+def test_blocks_recover_planted_topics(planted, blocks):
+    vectors = train_in_blocks(planted, dim=20, min_count=5, epochs=8, sample=0.01, blocks=blocks).checkpoint()
+    assert vectors.count() == 40 and nearest_topic_share(vectors) >= 0.9
+    assert cooccurrence_margin(vectors, planted)["margin"] >= 0.2
+    assert neighbour_agreement(vectors, planted, min_count=100) >= 0.5
+
+
+def test_training_in_blocks_is_repeatable(planted):
+    found = [{r.token: r.vector for r in train_in_blocks(planted, dim=8, min_count=5, epochs=2, blocks=3).collect()} for _ in range(2)]
+    assert found[0] == found[1]
+    assert train_in_blocks(planted, min_count=10 ** 6).count() == 0
+
+
+def test_pairs_lie_within_their_session_and_window():
+    import numpy as np
+
+    ranks, session = np.arange(60), np.repeat(np.arange(6), 10)
+    seen = Counter()
+    for seed in range(400):
+        centres, contexts = window_pairs(ranks, session, 3, np.random.default_rng(seed))
+        assert (session[centres] == session[contexts]).all()
+        seen.update(np.abs(centres - contexts).tolist())
+    pairs = {d: 400 * 6 * 2 * (10 - d) for d in (1, 2, 3)}
+    assert seen.keys() == {1, 2, 3} and all(abs(seen[d] / pairs[d] - (4 - d) / 3) < 0.03 for d in seen)
+
+
+def test_refreshed_vectors(spark, sf01):
+    import numpy as np
+
+    from trailvec.jobs import training as jobs
+    from trailvec.operators.vectors import latest_vectors
+
+    old = {r.token: r.vector for r in latest_vectors(spark.read.parquet(f"{sf01}/item_vectors.parquet")).collect()}
+    corpus = jobs.read_corpus(spark, sf01)
+    vocab = {r.token: r["count"] for r in tr.build_vocabulary(corpus, 20).collect()}
+    refreshed = jobs.refresh_vectors(spark, sf01, min_count=20).checkpoint()
+    found = {r.token: r for r in refreshed.collect()}
+    assert found.keys() == old.keys() | vocab.keys() and len(found) == refreshed.count()
+    assert all(r["count"] == vocab.get(t, 0) and r.is_new == (t not in old) for t, r in found.items())
+    assert all(r.vector == old[t] for t, r in found.items() if t not in vocab)
+    assert all(np.isfinite(r.vector).all() and len(r.vector) == 50 for r in found.values())
+    cosines = [np.dot(old[t], found[t].vector) / np.linalg.norm(old[t]) / np.linalg.norm(found[t].vector) for t in vocab if any(old.get(t, []))]
+    assert np.median(cosines) >= 0.5 and any(found[t].vector != old[t] for t in vocab if t in old)
+    kept = tr.restrict_to_vocabulary(corpus, tr.build_vocabulary(corpus, 20)).select("tokens")
+    trained = refreshed.where("count > 0").withColumn("rank", F.col("count"))
+    assert cooccurrence_margin(trained, kept)["margin"] >= 0.2
+
+
+def test_a_new_corpus_starts_a_new_run(spark):
+    from trailvec.jobs.training import run_key
+
+    rows = [(["a", "b"],), (["b", "c"],)]
+    sessions = lambda rows: spark.createDataFrame(rows, "tokens array<string>")
+    assert run_key(sessions(rows), 1) == run_key(sessions(rows[::-1]), 1)
+    assert len({run_key(sessions(rows), 1), run_key(sessions(rows), 2), run_key(sessions(rows[:1]), 1)}) == 3
+
+
 def test_negative_sampling_loss_falls_and_resumes(spark, planted, tmp_path):
     kwargs = dict(dim=16, min_count=5, epochs=3, batches=2, sample=0.0)
     full, loss = train_negative_sampling(planted, str(tmp_path / "a"), **kwargs)

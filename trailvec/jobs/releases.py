@@ -13,7 +13,7 @@ from trailvec.jobs.history import START, STOP, build_histories
 from trailvec.jobs.training import export_vectors, read_corpus, vectors_path
 from trailvec.operators import sessions as ss
 from trailvec.operators.vectors import most_similar
-from trailvec.operators.word2vec import train_word2vec
+from trailvec.operators.block_training import train_in_blocks
 from trailvec.plans.sessions import sessions_from_packed
 from trailvec.sources.corpus import corpus_path, read_corpus_text, write_corpus
 from trailvec.sources.stages import write_stage
@@ -68,7 +68,7 @@ def release_similar_titles(spark: SparkSession, data_dir: str, release: str = "r
     for corpus in corpora:
         path = corpus_path(spark, release, corpus)
         write_corpus(read_corpus(spark, data_dir, corpus), path)
-        learnt = train_word2vec(read_corpus_text(spark, path), dim, min_count=min_count, epochs=epochs).checkpoint()
+        learnt = train_in_blocks(read_corpus_text(spark, path), dim, min_count=min_count, epochs=epochs).checkpoint()
         export_vectors(spark, learnt, release, corpus, dim)
         vectors, _ = read_vectors_text(spark, vectors_path(spark, release, corpus, dim, "text"))
         near = most_similar(vectors.withColumn("vector", unit("vector")).checkpoint(), n, min_similarity, skip)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from trailvec.config import checkpoint_root, output_root
 from trailvec.operators import training as tr
 from trailvec.jobs.history import cut_lineage, stages as history_stages_of
+from trailvec.operators.block_training import train_in_blocks
+from trailvec.operators.vectors import latest_vectors
 from trailvec.operators.word2vec import train_negative_sampling, train_word2vec
 from trailvec.plans.sessions import sessions_from_log
 from trailvec.sources.corpus import corpus_path, read_corpus as corpus_rows, write_corpus as write_corpus_text
@@ -76,11 +78,35 @@ def train_embeddings(spark: SparkSession, data_dir: str, corpus: str = CORPUS, d
     """Skip-gram vectors of one corpus, exported as text and binary, returned as a table."""
     checkpoint_root(spark)
     sessions = read_corpus(spark, data_dir, corpus).checkpoint(eager=True)
-    vectors = train_word2vec(sessions, dim, epochs=epochs).checkpoint(eager=True)
+    vectors = train_in_blocks(sessions, dim, epochs=epochs).checkpoint(eager=True)
     export_vectors(spark, vectors, release, corpus, dim)
     return vectors
 
 
+def refresh_vectors(spark: SparkSession, data_dir: str, corpus: str = CORPUS, dim: int = 50, min_count: int = tr.MIN_COUNT,
+                    epochs: int = 10) -> DataFrame:
+    """The exported item vectors trained further on a new corpus, with its new items.
+
+    Returns ``token``, ``count`` in the corpus (0 outside its vocabulary),
+    ``is_new`` and ``vector``.  Tokens outside the vocabulary keep their old
+    vectors as they are.  The exported table is only read.
+    """
+    checkpoint_root(spark)
+    old = latest_vectors(read_table(spark, data_dir, "item_vectors"), dim).select("token", F.col("vector").alias("old")).checkpoint()
+    sessions = read_corpus(spark, data_dir, corpus).checkpoint()
+    vocab = tr.build_vocabulary(sessions, min_count).checkpoint()
+    learnt = train_in_blocks(sessions, dim, epochs=epochs, vocab=vocab, start=old.select("token", F.col("old").alias("vector")))
+    trained = vocab.select("token", "count").join(learnt.select("token", "vector"), "token")
+    return trained.join(old, "token", "full").select(
+        "token", F.coalesce("count", F.lit(0)).alias("count"), F.col("old").isNull().alias("is_new"), F.coalesce("vector", "old").alias("vector"))
+
+
+def run_key(sessions: DataFrame, *settings: object) -> str:
+    """Names a training run by its settings and by what its corpus holds, so that a new corpus starts a new run."""
+    content = sessions.agg(F.count("*"), F.sum(F.xxhash64("tokens").cast("decimal(38,0)"))).first()
+    return hashlib.sha1(repr((*content, *settings)).encode()).hexdigest()[:16]
+
+
 def train_embeddings_negative_sampling(spark: SparkSession, data_dir: str, corpus: str = CORPUS, dim: int = 100,
                                        release: str = "r1", epochs: int = 10, batches: int | None = None,
                                        seed: int = 1) -> DataFrame:
@@ -89,10 +115,9 @@ def train_embeddings_negative_sampling(spark: SparkSession, data_dir: str, corpu
     The run's state folder is named after its inputs and settings, so a
     rerun after a stop continues from the last finished batch.
     """
-    run_key = hashlib.sha1(f"{data_dir}|{corpus}|{dim}|{epochs}|{batches}|{seed}".encode()).hexdigest()[:16]
-    state_dir = f"{output_root(spark)}/releases/release={release}/training/{corpus}-{dim}-{run_key}"
     checkpoint_root(spark)
     sessions = read_corpus(spark, data_dir, corpus)
+    state_dir = f"{output_root(spark)}/releases/release={release}/training/{corpus}-{dim}-{run_key(sessions, epochs, batches, seed)}"
     vectors, losses = train_negative_sampling(sessions, state_dir, dim=dim, epochs=epochs, batches=batches,
                                               seed=seed)
     losses.write.mode("overwrite").parquet(f"{state_dir}/loss_per_epoch")
@@ -101,16 +126,16 @@ def train_embeddings_negative_sampling(spark: SparkSession, data_dir: str, corpu
 
 def build_release(spark: SparkSession, data_dir: str, release: str = "r1", langs: tuple[str, ...] = ("wikidata", "en"),
                   dims: tuple[int, ...] = (50, 100, 300), min_count: int = 50, token_min_count: int = 50,
-                  epochs: int = 10, trainer: str = "mllib") -> DataFrame:
+                  epochs: int = 10, trainer: str = "blocks") -> DataFrame:
     """One corpus per language and one vector set per language and dimension, as a named release.
 
     The history stage runs once: the active reader views are written to the
     release and every language's sessions are built from that table.
     Corpora are written as gzip text, vectors as text and binary files, and
     the vector table partitioned by language and dimension.  ``trainer``
-    picks MLlib's Word2Vec ("mllib", model held on the driver) or the
-    distributed negative-sampling trainer ("negative_sampling") for
-    vocabularies too large for one machine.
+    picks the trainer whose model is dealt out in blocks ("blocks"), the one
+    that keeps resumable tables ("negative_sampling") or MLlib's Word2Vec
+    ("mllib": hierarchical softmax, with the model held on the driver).
     """
     checkpoint_root(spark)
     active = write_stage(spark, history_stages_of(spark, data_dir, min_count=min_count, readers_hook=cut_lineage).active,
@@ -122,10 +147,12 @@ def build_release(spark: SparkSession, data_dir: str, release: str = "r1", langs
         vocab = tr.build_vocabulary(corpus, token_min_count)
         for dim in dims:
             if trainer == "negative_sampling":
-                run_key = hashlib.sha1(f"{data_dir}|{lang}|{dim}|{epochs}".encode()).hexdigest()[:16]
-                state = f"{output_root(spark)}/releases/release={release}/training/{lang}-{dim}-{run_key}"
+                key = run_key(corpus, min_count, token_min_count, epochs)
+                state = f"{output_root(spark)}/releases/release={release}/training/{lang}-{dim}-{key}"
                 vectors, _ = train_negative_sampling(corpus, state, dim=dim, min_count=token_min_count,
                                                      epochs=epochs)
+            elif trainer == "blocks":
+                vectors = train_in_blocks(corpus, dim, epochs=epochs, vocab=vocab)
             else:
                 vectors = train_word2vec(corpus, dim, min_count=token_min_count, epochs=epochs, vocab=vocab)
             vectors = vectors.checkpoint(eager=True)

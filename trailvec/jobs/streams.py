@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trailvec.config import input_key, output_root
 from trailvec.sources.tables import read_table
 from trailvec.streaming.client_sessions import read_client_sessions, start_client_sessions
+from trailvec.streaming.late_sessions import read_late_sessions, start_late_sessions
 from trailvec.streaming.pageview_counts import read_pageview_counts, start_pageview_counts
 
 
@@ -45,3 +46,10 @@ def stream_client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     q = start_client_sessions(log_stream(spark, data_dir), table, ckpt)
     q.awaitTermination()
     return read_client_sessions(spark, table)
+
+
+def stream_client_sessions_late(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the stream that tells late rows apart over whatever log files are available, then return its sessions."""
+    table, ckpt = _places(spark, data_dir, "client_sessions_late")
+    start_late_sessions(log_stream(spark, data_dir), table, ckpt).awaitTermination()
+    return read_late_sessions(spark, table)

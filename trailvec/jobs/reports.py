@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from trailvec.jobs.history import (
     ACTIVE_PAGEVIEWS_SQL, EDITORS_SQL, ELIGIBLE_PAGEVIEWS_SQL, HUMAN_PAGEVIEWS_SQL, ITEM_PAGEVIEWS_SQL,
-    READER_PAGEVIEWS_SQL, REQUESTS_IN_RANGE_SQL, START, STOP, SUPPORTED_PAGEVIEWS_SQL, TITLED_PAGEVIEWS_SQL,
-    cut_lineage, scan_requests, stages,
+    ARTICLE_REDIRECTS_SQL, READER_PAGEVIEWS_SQL, REQUESTS_IN_RANGE_SQL, RESOLVED_PAGEVIEWS_SQL, START, STOP, SUPPORTED_PAGEVIEWS_SQL, TITLED_PAGEVIEWS_SQL,
+    cut_lineage, filter_article_redirects, scan_requests, stages,
 )
 from trailvec.jobs.sessions import sessions_sql
 from trailvec.jobs.training import CORPUS_SQL, read_corpus
 from trailvec.plans.sessions import sessions_from_log
+from trailvec.operators import lost_titles as lt
 from trailvec.operators import reports as rp
 from trailvec.plans.histories import pack_histories
 from trailvec.sources.stages import write_stage
@@ -41,6 +42,11 @@ def stage_counts(spark: SparkSession, data_dir: str, min_count: int = 50) -> Dat
     })
 
 
+def lost_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Viewed titles without an item, with the views lost and the reason, for mending redirects and title tables."""
+    return lt.lost_titles(stages(spark, data_dir).titled, filter_article_redirects(spark, data_dir), read_table(spark, data_dir, "sitelinks"))
+
+
 def _active_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active reader views computed once and shared by every corpus language."""
     return stages(spark, data_dir, readers_hook=cut_lineage).active.checkpoint(eager=True)
@@ -130,3 +136,21 @@ SELECT source, target, moves, moves / sum(moves) OVER (PARTITION BY source) AS s
        EXISTS (SELECT 1 FROM page_links l WHERE l.source = g.source AND l.target = g.target) AS linked
 FROM g
 """
+
+LOST_TITLES_SQL = f"""
+WITH RECURSIVE v AS ({RESOLVED_PAGEVIEWS_SQL}), r AS ({ARTICLE_REDIRECTS_SQL}),
+l AS (SELECT lang, title, count(*) AS views FROM v
+      WHERE NOT EXISTS (SELECT 1 FROM sitelinks s WHERE s.lang = v.lang AND s.title = v.title) GROUP BY lang, title),
+w AS (
+  SELECT lang, title, title AS at, [title] AS passed, FALSE AS looped, FALSE AS found FROM l
+  UNION ALL
+  SELECT w.lang, w.title, r.rd_to_page_title, list_append(w.passed, r.rd_to_page_title),
+         list_contains(w.passed, r.rd_to_page_title),
+         EXISTS (SELECT 1 FROM sitelinks s WHERE s.lang = r.lang AND s.title = r.rd_to_page_title)
+  FROM w JOIN r ON r.lang = w.lang AND r.rd_from_page_title = w.at WHERE NOT w.looped AND NOT w.found)
+SELECT l.lang, l.title, l.views,
+       CASE WHEN l.lang IS NULL THEN 'no language' WHEN bool_or(w.found) THEN 'double redirect'
+            WHEN bool_or(w.looped) THEN 'redirect loop' ELSE 'no item' END AS reason,
+       max(CASE WHEN w.found THEN w.at END) AS target
+FROM l JOIN w ON l.lang IS NOT DISTINCT FROM w.lang AND l.title = w.title GROUP BY l.lang, l.title, l.views
+"""

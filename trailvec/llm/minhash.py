@@ -1,16 +1,12 @@
-"""MinHash fingerprints of whole texts, their likeness, and near duplicates by bands of them."""
+"""MinHash fingerprints of whole texts, and their likeness."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from trailvec.llm.text_batches import Words, slices_by_bytes, strings
+from trailvec.llm.text_batches import Words, strings
 
 SHINGLE_WORDS = 5
 HASHES = 128
@@ -75,18 +71,3 @@ def hexadecimal(found: np.ndarray) -> list[str]:
 def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Share of numbers in which the signatures of two lists of texts agree, row by row."""
     return (a == b).mean(axis=1) if len(a) else np.zeros(0)
-
-
-def fingerprints(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``fingerprint`` of every document's whole text as hexadecimal digits, four for each number, beside its id.
-
-    Equal texts have equal fingerprints; null counts as the empty text.
-    """
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices_by_bytes(batches, "text", 8 << 20):
-            yield pa.record_batch([rows.column("id"), pa.array(hexadecimal(signatures(rows.column("text"))), pa.string())],
-                                  ["id", "fingerprint"])
-
-    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(hashed, f"id {kind}, fingerprint string").withColumnRenamed("id", id_column)

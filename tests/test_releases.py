@@ -6,6 +6,7 @@ import numpy as np
 
 from trailvec.jobs import history, releases, training, vectors
 from trailvec.operators.clusters import topic_clusters
+from trailvec.operators.training import build_vocabulary
 from trailvec.plans.sessions import sessions_from_log
 from trailvec.sources.corpus import corpus_path, read_corpus_text
 
@@ -61,3 +62,19 @@ def test_few_vectors_have_a_topic_each(spark):
                                  "token string, rank long, vector array<double>")
     assert {tuple(r) for r in topic_clusters(rows, 5).collect()} == {("a", "b", 0.0), ("b", "b", 0.0), ("c", "c", 0.0)}
     assert topic_clusters(rows.limit(0), 5).count() == 0
+
+
+def test_a_release_holds_corpora_and_vectors(spark, sf01):
+    """With thresholds that suit a small log; the second run replaces the first."""
+    for epochs in (1, 2):
+        table = training.build_release(spark, sf01, release="small", dims=(4, 8), min_count=2, token_min_count=5, epochs=epochs)
+    rows = table.collect()
+    found = {(r.lang, r.dim, r.token): r for r in rows}
+    assert len(found) == len(rows) and {key[:2] for key in found} == {(lang, dim) for lang in ("wikidata", "en") for dim in (4, 8)}
+    assert all(len(r.vector) == r.dim and np.isfinite(r.vector).all() for r in rows)
+    for lang in ("wikidata", "en"):
+        corpus = read_corpus_text(spark, corpus_path(spark, "small", lang))
+        ranks = {r.token: r["rank"] for r in build_vocabulary(corpus, 5).collect()}
+        for dim in (4, 8):
+            assert {token: r["rank"] for (of, size, token), r in found.items() if (of, size) == (lang, dim)} == ranks
+            assert spark.read.text(training.vectors_path(spark, "small", lang, dim, "text")).count() == len(ranks) + 1

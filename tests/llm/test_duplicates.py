@@ -130,7 +130,7 @@ def test_near_copies_equal_brute_force(spark):
 def test_near_copies_of_odd_rows(documents):
     found = near_copy_groups(documents).collect()
     assert len(found) == documents.count()
-    assert {(0, 0), (1, 0), (3, 3), (4, 3), (5, 3), (9, 9), (None, None)} <= {tuple(r) for r in found}
+    assert {(0, 0), (1, 0), (3, 3), (4, 3), (5, 3), (9, 9), (None, None)} <= {(r.doc_id, r.component_id) for r in found}
     assert near_copy_groups(documents.limit(0)).count() == 0
 
 

@@ -20,7 +20,7 @@ from trailvec.llm.fertility import judge_fertility
 from trailvec.llm.language_id import fit_language_model, identify_languages
 from trailvec.llm.language_id import labelled_sample as language_sample
 from trailvec.llm.mixing import mix_sources
-from trailvec.llm.near_copies import text_groups
+from trailvec.llm.near_copies import near_copy_groups
 from trailvec.llm.packing import pack_documents
 from trailvec.llm.personal_data import FORMS, find_personal_data
 from trailvec.llm.quality import QualityModel, fit_quality_model, labelled_sample, score_quality
@@ -109,8 +109,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def edited_text_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document beside those of its half-replaced copy and of the next document, and its group of near copies."""
     documents = read_table(spark, data_dir, "documents")
-    groups = text_groups(documents).withColumnRenamed("node", "text_md5")
-    return compare_edits(documents).join(groups, "text_md5").drop("text_md5")
+    return compare_edits(documents, groups=near_copy_groups(documents))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,25 @@
 """Groups of near copies by MinHash: signature bands joined in Spark, then the exact Jaccard similarity of each candidate.
 
-The work is done on distinct texts, by their hashes; only texts that share a
-bucket with another one are fetched.  Each text's signature is cut into bands,
-and texts that agree in a whole band meet in a bucket.  A bucket's members are
-first compared with one of them, then with another, which joins dense groups in
-a number of comparisons that grows with their size, not with its square.  What
-remains are members of one bucket that are still in different groups; those
-pairs are compared too, so no link between groups is lost.
+Texts are named by a 64-bit hash until they have to be compared, so that only
+numbers are shuffled for all of them.  Each text's signature is cut into bands,
+and texts that agree in a whole band share a bucket.  A bucket's members are
+compared with one of them, then with another, which joins dense groups in a
+number of comparisons that grows with their size, not with its square.  Each
+text is sent once to every text that it is compared with.
+
+The texts of buckets whose members are still in different groups are joined on
+their rarest shingles: two sets of that similarity share one of them, whereas a
+passage that many texts have in common brings none of them together.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailvec.config import checkpoint_root
@@ -27,17 +31,19 @@ LEAST_SIMILARITY = 0.8
 #: Numbers of a signature in one band.  Two texts of similarity 0.8 share none of the 25 bands once in 20,000 times.
 BAND = 5
 SLICE_BYTES = 4 << 20
-#: Times that each bucket is compared with one of its members before the pairs that are left.
+#: Times that each bucket is compared with one of its members before the rarest shingles are joined.
 TURNS = 2
-#: Hashes of texts that are sent to every executor at most, about 50 MB.
-BROADCAST_NODES = 1_000_000
+#: Rows of hashes that are sent to every executor at most, about 50 MB.
+BROADCAST_ROWS = 1_000_000
+#: Texts that one task compares with the same text at most, on average.
+MEMBERS = 5_000
 
 
 def band_keys(found: np.ndarray, band: int = BAND) -> np.ndarray:
-    """One 64-bit key for each band of each signature."""
+    """One 64-bit key for each band of each signature; equal bands at different places have different keys."""
     bands = found.shape[1] // band
     parts = found[:, :bands * band].reshape(len(found), bands, band).astype(np.uint64)
-    keys = np.zeros((len(found), bands), np.uint64)
+    keys = np.tile(np.arange(bands, dtype=np.uint64), (len(found), 1))
     for i in range(band):
         keys = (keys ^ parts[:, :, i]) * np.uint64(0x9E3779B97F4A7C15)
         keys ^= keys >> np.uint64(29)
@@ -58,6 +64,17 @@ def most_differing_bits(similarity: float) -> int:
     return int(np.ceil(HASHES * share + 4.5 * np.sqrt(HASHES * share * (1 - share))))
 
 
+def whole_text(column: str) -> Column:
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
+def written(rows: DataFrame) -> DataFrame:
+    """The rows, read back from a table in the checkpoint folder, where they take less room than in a checkpoint."""
+    path = f"{checkpoint_root(rows.sparkSession)}/near_copies/{uuid.uuid4().hex}"
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def signed_texts(rows: DataFrame, shingle_words: int) -> DataFrame:
     """``id``, ``node``, two numbers of last bits and the ``keys`` of all bands for every row."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,34 +87,38 @@ def signed_texts(rows: DataFrame, shingle_words: int) -> DataFrame:
                                   ["id", "node", "low", "high", "keys"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(cut, f"id {kind}, node string, low long, high long, keys array<long>")
+    return rows.mapInArrow(cut, f"id {kind}, node long, low long, high long, keys array<long>")
 
 
-def bucket_members(texts: DataFrame) -> DataFrame:
-    """``band``, ``key`` and member ``x`` of every bucket that holds several texts.
+def shared_buckets(signed: DataFrame) -> DataFrame:
+    """``key``, ``node`` and ``first`` for every member of a bucket but its first one."""
+    def each_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:  # copies within a batch are sent once
+            nodes, at = np.unique(batch.column("node").to_numpy(), return_index=True)
+            keys = batch.column("keys").take(pa.array(at)).flatten()
+            yield pa.record_batch([keys, pa.array(np.repeat(nodes, len(keys) // max(len(nodes), 1)))], ["key", "node"])
 
-    Buckets are found by numbers alone, before the members' other columns are joined.
-    """
-    keys = texts.select(F.xxhash64("node").alias("number"), F.posexplode("keys").alias("band", "key"))
-    shared = keys.groupBy("band", "key").agg(F.min("number").alias("least"), F.max("number").alias("most")).where("least <> most")
-    found = keys.join(shared.select("band", "key"), ["band", "key"])
-    members = texts.select(F.xxhash64("node").alias("number"), F.struct("node", "low", "high", F.col("node").alias("group")).alias("x"))
-    # Should two texts have the same number, each is a member of the other's buckets too, which only adds comparisons.
-    return found.join(members, "number").select("band", "key", "x")
+    keyed = signed.select("node", "keys").mapInArrow(each_once, "key long, node long")
+    in_order = Window.partitionBy("key").orderBy("node")  # its frame ends at each row, so no bucket is held in memory
+    return keyed.withColumn("first", F.first("node").over(in_order)).where("node <> first").distinct()
 
 
-def fetched(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """``node`` and ``text`` of the members, each once."""
-    nodes = members.select("x.node").distinct().checkpoint()
-    if nodes.count() <= BROADCAST_NODES:  # spares a shuffle of all texts
-        nodes = F.broadcast(nodes)
-    return rows.join(nodes, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")).checkpoint()
+def may_be_close(pairs: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``a``, ``b`` whose last bits leave room for that similarity."""
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    bits = signed.select("node", "low", "high").join(ends, "node", "left_semi").dropDuplicates(["node"])
+    for end in ("a", "b"):
+        pairs = pairs.join(bits.select(F.col("node").alias(end), F.struct("low", "high").alias(f"bits_{end}")), end)
+    differing = sum(F.bit_count(F.col(f"bits_a.{part}").bitwiseXOR(F.col(f"bits_b.{part}"))) for part in ("low", "high"))
+    return pairs.where(differing <= most_differing_bits(similarity)).select("a", "b")
 
 
-def may_be_close(similarity: float) -> Column:
-    """Whether the last bits of ``x`` and ``y`` leave room for that similarity."""
-    differing = sum(F.bit_count(F.col(f"x.{part}").bitwiseXOR(F.col(f"y.{part}"))) for part in ("low", "high"))
-    return differing <= most_differing_bits(similarity)
+def with_texts(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``wanted``, which has the columns ``node`` and ``first_id``, with the text of each row."""
+    if wanted.count() <= BROADCAST_ROWS:  # spares a shuffle of all texts
+        wanted = F.broadcast(wanted)
+    same = (rows["node"] == wanted["node"]) & rows["id"].eqNullSafe(wanted["first_id"])
+    return rows.join(wanted, same).drop(rows["node"], rows["id"], wanted["first_id"])
 
 
 def jaccard(a: np.ndarray, b: np.ndarray) -> float:
@@ -106,80 +127,107 @@ def jaccard(a: np.ndarray, b: np.ndarray) -> float:
     return common / (len(a) + len(b) - common) if len(a) or len(b) else 1.0
 
 
-def verified(pairs: DataFrame, texts: DataFrame, similarity: float, shingle_words: int) -> DataFrame:
-    """The pairs ``a``, ``b`` of texts whose sets of shingles have at least that Jaccard similarity."""
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices_by_bytes([batch], "text_b", SLICE_BYTES):
-                first = rows.column("text_a").dictionary_encode()  # many rows share it
-                sets = []
-                for column in (first.dictionary, rows.column("text_b")):
-                    hashes, offsets = shingle_hashes(column, shingle_words)
-                    sets.append([np.unique(hashes[i:j]) for i, j in zip(offsets, offsets[1:])])
-                close = [jaccard(sets[0][i], b) >= similarity for i, b in zip(first.indices.to_pylist(), sets[1])]
-                yield rows.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
+def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
+    hashes, offsets = shingle_hashes(texts, shingle_words)
+    return [np.unique(hashes[i:j]) for i, j in zip(offsets, offsets[1:])]
 
-    both = (pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-            .join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a"))
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(compared, "a string, b string")
 
+def verified(pairs: DataFrame, rows: DataFrame, firsts: DataFrame, similarity: float, shingle_words: int) -> DataFrame:
+    """The pairs ``a``, ``b`` of texts whose sets of shingles have at least that Jaccard similarity.
 
-def in_several_groups(members: DataFrame) -> DataFrame:
-    """The members ``x`` of the buckets (``band``, ``key``) that hold more than one group."""
-    split = members.groupBy("band", "key").agg(F.min("x.group").alias("least"), F.max("x.group").alias("most"))
-    return members.join(split.where("least <> most").select("band", "key"), ["band", "key"])
+    The texts ``b`` go to where ``a`` is; a text with many partners is sent to several tasks that share them.
+    """
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        host, members = None, np.array([], np.uint64)
+        for batch in slices_by_bytes(batches, "text", SLICE_BYTES):
+            a, b = [], []
+            for home, node, own in zip(batch.column("home").to_pylist(), batch.column("node").to_pylist(),
+                                       shingle_sets(batch.column("text"), shingle_words)):
+                if home == node:
+                    host, members = home, own
+                elif home == host and jaccard(members, own) >= similarity:
+                    a.append(home)
+                    b.append(node)
+            yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    slots = pairs.groupBy("a").agg(F.ceil(F.count("*") / MEMBERS).alias("slots"))
+    placed = pairs.join(slots, "a").select(F.col("a").alias("home"), F.pmod("b", "slots").alias("slot"), F.col("b").alias("node"))
+    hosts = placed.select("home", "slot", F.col("home").alias("node")).distinct()
+    wanted = placed.union(hosts).join(firsts, "node").checkpoint()
+    sent = with_texts(rows, wanted).repartition("home", "slot").sortWithinPartitions("home", "slot", F.col("node") != F.col("home"))
+    return sent.select("home", "node", "text").mapInArrow(compared, "a long, b long").distinct()
+
+
+def grouped_members(buckets: DataFrame, links: DataFrame) -> DataFrame:
+    """``key``, ``node`` and ``group`` of the members of buckets that hold more than one group."""
+    groups = connected_components(links).select("node", F.col("component").alias("group"))
+    members = buckets.select("key", "node").union(buckets.select("key", "first")).distinct()
+    members = members.join(groups, "node", "left").select("key", "node", F.coalesce("group", "node").alias("group"))
+    split = members.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least <> most")
+    return members.join(split.select("key"), "key")
+
+
+def rare_shingle_pairs(left: DataFrame, rows: DataFrame, firsts: DataFrame, similarity: float, shingle_words: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of the texts ``left`` (``node``, ``group``) in different groups that share one of their rarest shingles.
+
+    Sets of n shingles that are similar enough share at least ``similarity * n``
+    of them, so one is among the others and one more, in any order common to all.
+    """
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices_by_bytes(batches, "text", SLICE_BYTES):
+            sets = shingle_sets(batch.column("text"), shingle_words)
+            sizes = np.array([len(s) for s in sets], np.int64)
+            repeated = lambda name: pa.array(np.repeat(batch.column(name).to_numpy(), sizes))
+            yield pa.record_batch([repeated("node"), repeated("group"), pa.array(np.repeat(sizes, sizes)),
+                                   pa.array(np.concatenate(sets).view(np.int64))], ["node", "group", "size", "shingle"])
+
+    texts = with_texts(rows, left.join(firsts, "node").checkpoint()).select("node", "group", "text")
+    found = texts.mapInArrow(shingles, "node long, group long, size long, shingle long").distinct()
+    found = found.join(found.groupBy("shingle").agg(F.count("*").alias("texts")), "shingle")
+    rank = F.row_number().over(Window.partitionBy("node").orderBy("texts", "shingle"))
+    rare = found.withColumn("rank", rank).where((F.col("rank") <= F.col("size") - F.ceil(F.col("size") * similarity - 1e-6) + 1)
+                                                & (F.col("texts") > 1)).select("shingle", "node", "group", "size").checkpoint()
+    other = rare.select("shingle", F.col("node").alias("b"), F.col("group").alias("group_b"), F.col("size").alias("size_b"))
+    near = (F.col("node") < F.col("b")) & (F.col("group") != F.col("group_b"))
+    near &= F.least("size", "size_b") >= F.greatest("size", "size_b") * similarity - 1e-6
+    return rare.join(other, "shingle").where(near).select(F.col("node").alias("a"), "b").distinct()
 
 
 def near_copy_groups(documents: DataFrame, similarity: float = LEAST_SIMILARITY, shingle_words: int = SHINGLE_WORDS,
                      id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Every document's id and ``component_id``, the smallest id among its near copies and theirs.
+    """Every document's id, the 64-bit ``text_hash`` of its text, and ``component_id``, the smallest id among its near copies and theirs.
 
     Two documents are near copies if their sets of ``shingle_words``-word
     shingles (ASCII letters lower-cased) have a Jaccard similarity of at least
     ``similarity``.  A text of fewer words is one shingle.  Texts without a word,
     and null, are copies of each other.  Repeated rows are all returned.
     Documents without an id are rows too, but name a group only if all of it has
-    none.  An empty table gives an empty one.
+    none.  An empty table gives an empty one.  Texts with equal hashes count as
+    equal, which is to be expected of three pairs among ten billion texts.
     """
-    rows = documents.select(id_column, F.md5(whole_text(text_column).cast("binary")).alias("node"))
-    groups = text_groups(documents, similarity, shingle_words, id_column, text_column)
-    return rows.join(groups, "node").select(id_column, "component_id")
-
-
-def whole_text(column: str) -> Column:
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
-
-
-def text_groups(documents: DataFrame, similarity: float = LEAST_SIMILARITY, shingle_words: int = SHINGLE_WORDS,
-                id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``node``, the MD5 of every distinct text, and the ``component_id`` of its documents as in ``near_copy_groups``."""
-    checkpoint_root(documents.sparkSession)
     rows = documents.select(F.col(id_column).alias("id"), whole_text(text_column).alias("text"))
-    rows = rows.withColumn("node", F.md5(F.col("text").cast("binary")))
-    signed = signed_texts(rows, shingle_words).groupBy("node").agg(
-        F.min("id").alias("first_id"), *[F.first(c).alias(c) for c in ("low", "high", "keys")]).checkpoint()
-
-    apart = bucket_members(signed).checkpoint()
-    texts = fetched(rows, apart)
-    compared = links = None
-    for turn in range(TURNS + 1):
-        if turn < TURNS:  # one member of each bucket, another one in each turn
-            others = apart.groupBy("band", "key").agg(F.min_by("x", F.xxhash64("x.node", F.lit(turn))).alias("y"))
+    rows = rows.withColumn("node", F.xxhash64("text"))
+    signed = written(signed_texts(rows, shingle_words))
+    buckets = written(shared_buckets(signed))
+    in_buckets = buckets.select("node").union(buckets.select("first")).distinct()
+    # One document of each text, whose text is read again.
+    firsts = written(signed.select("node", "id").join(in_buckets, "node", "left_semi").groupBy("node").agg(F.min("id").alias("first_id")))
+
+    pairs = buckets.select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+    links = verified(may_be_close(pairs, signed, similarity).checkpoint(), rows, firsts, similarity, shingle_words).checkpoint()
+    for turn in range(1, TURNS + 1):
+        apart = grouped_members(buckets, links).checkpoint()
+        if apart.isEmpty():
+            break
+        if turn < TURNS:  # another member of each bucket
+            hosts = apart.groupBy("key").agg(F.min_by(F.struct("node", "group"), F.xxhash64("node", F.lit(turn))).alias("host"))
+            pairs = apart.join(hosts, "key").where("group <> host.group").select(F.col("host.node").alias("a"), F.col("node").alias("b")).distinct()
         else:
-            others = apart.select("band", "key", F.col("x").alias("y"))
-        pairs = (apart.join(others, ["band", "key"]).where((F.col("x.group") != F.col("y.group")) & may_be_close(similarity))
-                 .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
-        pairs = (pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti")).checkpoint()
-        found = verified(pairs, texts, similarity, shingle_words).checkpoint()
-        compared, links = (pairs, found) if compared is None else (compared.union(pairs), links.union(found))
-        if turn < TURNS and not found.isEmpty():
-            groups = connected_components(links).select("node", F.col("component").alias("group"))
-            rows_apart = apart.select("band", "key", "x.node", "x.low", "x.high").join(groups, "node", "left")
-            apart = in_several_groups(rows_apart.select(
-                "band", "key", F.struct("node", "low", "high", F.coalesce("group", "node").alias("group")).alias("x"))).checkpoint()
+            pairs = rare_shingle_pairs(apart.select("node", "group").distinct(), rows, firsts, similarity, shingle_words)
+        pairs = may_be_close(pairs, signed, similarity).checkpoint()
+        links = links.union(verified(pairs, rows, firsts, similarity, shingle_words)).checkpoint()
 
     component = connected_components(links)
-    placed = (signed.select("node", "first_id").join(component, "node", "left")
-              .withColumn("component", F.coalesce("component", "node")).checkpoint())
-    named = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return placed.join(named, "component").select("node", "component_id")
+    placed = signed.select("id", "node").join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    named = placed.groupBy("component").agg(F.min("id").alias("component_id"))
+    return placed.join(named, "component").select(F.col("id").alias(id_column), F.col("node").alias("text_hash"), "component_id")

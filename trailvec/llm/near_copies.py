@@ -214,7 +214,9 @@ def near_copy_groups(documents: DataFrame, similarity: float = LEAST_SIMILARITY,
     firsts = written(signed.select("node", "id").join(in_buckets, "node", "left_semi").groupBy("node").agg(F.min("id").alias("first_id")))
 
     pairs = buckets.select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    links = verified(may_be_close(pairs, signed, similarity).checkpoint(), rows, firsts, similarity, shingle_words).checkpoint()
+    # One partner is enough for most texts; what it does not link is left to the next turns.
+    pairs = may_be_close(pairs, signed, similarity).groupBy("b").agg(F.min("a").alias("a")).select("a", "b").checkpoint()
+    links = verified(pairs, rows, firsts, similarity, shingle_words).checkpoint()
     for turn in range(1, TURNS + 1):
         apart = grouped_members(buckets, links).checkpoint()
         if apart.isEmpty():

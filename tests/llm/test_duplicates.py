@@ -7,13 +7,14 @@ import re
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from trailvec.llm import jobs
 from trailvec.llm.components import connected_components
 from trailvec.llm.edited_texts import compare_edits, edited
 from trailvec.llm.minhash import likeness, signatures
-from trailvec.llm.near_copies import near_copy_groups
+from trailvec.llm.near_copies import near_copy_groups, rare_shingle_pairs, signed_texts
 from trailvec.llm.simhash import close_links, covering_masks, near_duplicates, signed, text_fingerprints
 
 
@@ -127,6 +128,19 @@ def test_near_copies_equal_brute_force(spark):
     assert {r.doc_id: r.component_id for r in near_copy_groups(rows).collect()} == components_of(range(len(texts)), near)
 
 
+def test_rare_shingles_find_every_close_pair(spark):
+    """Pages of one template with few words of their own, made up for the test: some pairs are close, most are not."""
+    random.seed(3)
+    template = [f"t{i}" for i in range(100)]
+    texts = [" ".join([*template, *(f"x{random.randrange(3)}y{i}" for i in range(random.randrange(10, 60)))]) for _ in range(60)]
+    sets = [{tuple(words[i:i + 5]) for i in range(len(words) - 4)} for words in map(str.split, texts)]
+    near = {(i, j) for i, j in itertools.combinations(range(60), 2) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])}
+    rows = spark.createDataFrame([(i, i, t) for i, t in enumerate(texts)], "id long, node long, text string")
+    left, firsts = rows.select("node", F.col("node").alias("group")), rows.select("node", F.col("id").alias("first_id"))
+    found = {(r.a, r.b) for r in rare_shingle_pairs(left, signed_texts(rows, 5), rows, firsts, 0.8, 5).collect()}
+    assert near and near <= found and len(found) < 60 * 59 / 2
+
+
 def test_near_copies_of_odd_rows(documents):
     found = near_copy_groups(documents).collect()
     assert len(found) == documents.count()

@@ -103,14 +103,19 @@ def shared_buckets(signed: DataFrame) -> DataFrame:
     return keyed.withColumn("first", F.first("node").over(in_order)).where("node <> first").distinct()
 
 
+def bits_allow(similarity: float, a: str, b: str) -> Column:
+    """Whether the last bits in two struct columns leave room for that similarity."""
+    differing = sum(F.bit_count(F.col(f"{a}.{part}").bitwiseXOR(F.col(f"{b}.{part}"))) for part in ("low", "high"))
+    return differing <= most_differing_bits(similarity)
+
+
 def may_be_close(pairs: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``a``, ``b`` whose last bits leave room for that similarity."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     bits = signed.select("node", "low", "high").join(ends, "node", "left_semi").dropDuplicates(["node"])
     for end in ("a", "b"):
         pairs = pairs.join(bits.select(F.col("node").alias(end), F.struct("low", "high").alias(f"bits_{end}")), end)
-    differing = sum(F.bit_count(F.col(f"bits_a.{part}").bitwiseXOR(F.col(f"bits_b.{part}"))) for part in ("low", "high"))
-    return pairs.where(differing <= most_differing_bits(similarity)).select("a", "b")
+    return pairs.where(bits_allow(similarity, "bits_a", "bits_b")).select("a", "b")
 
 
 def with_texts(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -167,11 +172,13 @@ def grouped_members(buckets: DataFrame, links: DataFrame) -> DataFrame:
     return members.join(split.select("key"), "key")
 
 
-def rare_shingle_pairs(left: DataFrame, rows: DataFrame, firsts: DataFrame, similarity: float, shingle_words: int) -> DataFrame:
+def rare_shingle_pairs(left: DataFrame, signed: DataFrame, rows: DataFrame, firsts: DataFrame, similarity: float,
+                       shingle_words: int) -> DataFrame:
     """Pairs ``a``, ``b`` of the texts ``left`` (``node``, ``group``) in different groups that share one of their rarest shingles.
 
     Sets of n shingles that are similar enough share at least ``similarity * n``
     of them, so one is among the others and one more, in any order common to all.
+    Behind the first that two sets share, both must hold enough others.
     """
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices_by_bytes(batches, "text", SLICE_BYTES):
@@ -186,10 +193,13 @@ def rare_shingle_pairs(left: DataFrame, rows: DataFrame, firsts: DataFrame, simi
     found = found.join(found.groupBy("shingle").agg(F.count("*").alias("texts")), "shingle")
     rank = F.row_number().over(Window.partitionBy("node").orderBy("texts", "shingle"))
     rare = found.withColumn("rank", rank).where((F.col("rank") <= F.col("size") - F.ceil(F.col("size") * similarity - 1e-6) + 1)
-                                                & (F.col("texts") > 1)).select("shingle", "node", "group", "size").checkpoint()
-    other = rare.select("shingle", F.col("node").alias("b"), F.col("group").alias("group_b"), F.col("size").alias("size_b"))
+                                                & (F.col("texts") > 1))
+    bits = signed.join(left, "node", "left_semi").select("node", F.struct("low", "high").alias("bits")).dropDuplicates(["node"])
+    rare = written(rare.join(bits, "node").select("shingle", "node", "group", "size", (F.col("size") - F.col("rank")).alias("behind"), "bits"))
+    other = rare.select("shingle", F.col("node").alias("b"), *[F.col(c).alias(f"{c}_b") for c in ("group", "size", "behind", "bits")])
     near = (F.col("node") < F.col("b")) & (F.col("group") != F.col("group_b"))
-    near &= F.least("size", "size_b") >= F.greatest("size", "size_b") * similarity - 1e-6
+    near &= 1 + F.least("behind", "behind_b") >= (F.col("size") + F.col("size_b")) * (similarity / (1 + similarity)) - 1e-6
+    near &= bits_allow(similarity, "bits", "bits_b")
     return rare.join(other, "shingle").where(near).select(F.col("node").alias("a"), "b").distinct()
 
 
@@ -225,7 +235,7 @@ def near_copy_groups(documents: DataFrame, similarity: float = LEAST_SIMILARITY,
             hosts = apart.groupBy("key").agg(F.min_by(F.struct("node", "group"), F.xxhash64("node", F.lit(turn))).alias("host"))
             pairs = apart.join(hosts, "key").where("group <> host.group").select(F.col("host.node").alias("a"), F.col("node").alias("b")).distinct()
         else:
-            pairs = rare_shingle_pairs(apart.select("node", "group").distinct(), rows, firsts, similarity, shingle_words)
+            pairs = rare_shingle_pairs(apart.select("node", "group").distinct(), signed, rows, firsts, similarity, shingle_words)
         pairs = may_be_close(pairs, signed, similarity).checkpoint()
         links = links.union(verified(pairs, rows, firsts, similarity, shingle_words)).checkpoint()
 

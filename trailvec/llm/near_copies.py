@@ -231,8 +231,9 @@ def near_copy_groups(documents: DataFrame, similarity: float = LEAST_SIMILARITY,
         apart = grouped_members(buckets, links).checkpoint()
         if apart.isEmpty():
             break
-        if turn < TURNS:  # another member of each bucket
-            hosts = apart.groupBy("key").agg(F.min_by(F.struct("node", "group"), F.xxhash64("node", F.lit(turn))).alias("host"))
+        if turn < TURNS:  # the member of each bucket that meets most others in all of its buckets
+            met = apart.join(apart.groupBy("key").agg(F.count("*").alias("members")), "key").groupBy("node").agg(F.sum("members").alias("met"))
+            hosts = apart.join(met, "node").groupBy("key").agg(F.max_by(F.struct("node", "group"), F.struct("met", "node")).alias("host"))
             pairs = apart.join(hosts, "key").where("group <> host.group").select(F.col("host.node").alias("a"), F.col("node").alias("b")).distinct()
         else:
             pairs = rare_shingle_pairs(apart.select("node", "group").distinct(), signed, rows, firsts, similarity, shingle_words)

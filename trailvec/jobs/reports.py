@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,12 @@ from trailvec.jobs.history import (
     ARTICLE_REDIRECTS_SQL, READER_PAGEVIEWS_SQL, REQUESTS_IN_RANGE_SQL, RESOLVED_PAGEVIEWS_SQL, START, STOP, SUPPORTED_PAGEVIEWS_SQL, TITLED_PAGEVIEWS_SQL,
     cut_lineage, filter_article_redirects, scan_requests, stages,
 )
+from trailvec.config import input_key, output_root
 from trailvec.jobs.sessions import sessions_sql
 from trailvec.jobs.training import CORPUS_SQL, read_corpus
 from trailvec.plans.sessions import sessions_from_log
 from trailvec.operators import lost_titles as lt
+from trailvec.operators import reader_ranges as rr
 from trailvec.operators import reports as rp
 from trailvec.plans.histories import pack_histories
 from trailvec.sources.stages import write_stage
@@ -47,6 +50,19 @@ def lost_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return lt.lost_titles(stages(spark, data_dir).titled, filter_article_redirects(spark, data_dir), read_table(spark, data_dir, "sitelinks"))
 
 
+def readers_by_date_range(spark: SparkSession, data_dir: str, start=START, stop=STOP, release: str = "r1") -> DataFrame:
+    """Estimated readers of every item in every range of days, answered from the summaries of single days.
+
+    Each day of the range is summarised anew; summaries of other days stay as they are.
+    """
+    first, last = dt.date.fromisoformat(str(start)), dt.date.fromisoformat(str(stop))
+    path = f"{output_root(spark)}/releases/release={release}/readers_by_day-{input_key(data_dir)}"
+    views = rr.day_reader_views(read_table(spark, data_dir, "webrequest"), read_table(spark, data_dir, "redirect"),
+                                read_table(spark, data_dir, "sitelinks"), start, stop)
+    rr.write_day_summaries(views, first, last, path)
+    return rr.readers_in_ranges(rr.read_day_summaries(spark, path), rr.all_ranges(spark, first, last))
+
+
 def _active_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active reader views computed once and shared by every corpus language."""
     return stages(spark, data_dir, readers_hook=cut_lineage).active.checkpoint(eager=True)
@@ -154,3 +170,16 @@ SELECT l.lang, l.title, l.views,
        max(CASE WHEN w.found THEN w.at END) AS target
 FROM l JOIN w ON l.lang IS NOT DISTINCT FROM w.lang AND l.title = w.title GROUP BY l.lang, l.title, l.views
 """
+
+ITEM_READERS_IN_RANGES_SQL = f"""
+WITH v AS ({TITLED_PAGEVIEWS_SQL}), d AS ({ARTICLE_REDIRECTS_SQL}),
+e AS (SELECT DISTINCT year, month, day, client_ip, user_agent, x_forwarded_for FROM webrequest WHERE contains(uri_query, 'action=edit')),
+p AS (SELECT DISTINCT make_date(v.year, v.month, v.day) AS date, s.id, v.client_ip, v.user_agent, v.x_forwarded_for
+      FROM v LEFT JOIN d ON v.lang = d.lang AND v.raw_title = d.rd_from_page_title
+      JOIN sitelinks s ON s.lang = v.lang AND s.title = coalesce(d.rd_to_page_title, v.raw_title)
+      WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.year = v.year AND e.month = v.month AND e.day = v.day AND e.client_ip = v.client_ip
+                        AND e.user_agent = v.user_agent AND e.x_forwarded_for = v.x_forwarded_for)),
+r AS (SELECT a.date AS first_day, b.date AS last_day FROM (SELECT DISTINCT date FROM p) a JOIN (SELECT DISTINCT date FROM p) b ON a.date <= b.date)
+SELECT r.first_day, r.last_day, p.id, count(DISTINCT (client_ip, user_agent, x_forwarded_for)) AS readers
+FROM r JOIN p ON p.date BETWEEN r.first_day AND r.last_day GROUP BY ALL
+"""

@@ -12,6 +12,21 @@ from trailvec.operators.neighbours import DEFAULT_BLOCK_ROWS, rank_pairs, score_
 SITELINK_LANGS = ["en", "de", "fr", "es", "ja", "ru", "it", "sv", "zh", "nl"]
 
 
+def entity_titles(entities: DataFrame, langs: list[str] = SITELINK_LANGS) -> DataFrame:
+    """Distinct (id, lang, title) of parsed entities (``id``, and ``entity`` as a variant), spaces turned to '_'."""
+    sites = F.array(*[
+        F.struct(F.lit(lang).alias("lang"),
+                 F.try_variant_get(F.col("entity"), f"$.sitelinks.{lang}wiki.title", "variant").alias("title"))
+        for lang in langs
+    ])
+    return (
+        entities.select("id", F.explode(sites).alias("s"))
+        .where(F.schema_of_variant("s.title") == "STRING")
+        .select("id", F.col("s.lang").alias("lang"), spaces_to_underscores(F.col("s.title").cast("string")).alias("title"))
+        .distinct()
+    )
+
+
 def extract_sitelinks(docs: DataFrame, langs: list[str] = SITELINK_LANGS, body: str = "body") -> DataFrame:
     """Flatten item API responses to distinct (id, lang, title) rows, spaces in titles turned to '_'.
 
@@ -23,17 +38,7 @@ def extract_sitelinks(docs: DataFrame, langs: list[str] = SITELINK_LANGS, body:
     """
     entities = F.from_json(F.get_json_object(F.col(body), "$.entities"), "map<string,string>")
     per_entity = docs.select(F.explode(entities).alias("id", "entity")).select("id", F.try_parse_json("entity").alias("entity"))
-    sites = F.array(*[
-        F.struct(F.lit(lang).alias("lang"),
-                 F.try_variant_get(F.col("entity"), f"$.sitelinks.{lang}wiki.title", "variant").alias("title"))
-        for lang in langs
-    ])
-    return (
-        per_entity.select("id", F.explode(sites).alias("s"))
-        .where(F.schema_of_variant("s.title") == "STRING")
-        .select("id", F.col("s.lang").alias("lang"), spaces_to_underscores(F.col("s.title").cast("string")).alias("title"))
-        .distinct()
-    )
+    return entity_titles(per_entity, langs)
 
 
 def titles_to_items(titles: DataFrame, sitelinks: DataFrame, lang: str, title_col: str = "title") -> DataFrame:

@@ -35,6 +35,8 @@ SLICE_BYTES = 4 << 20
 TURNS = 2
 #: Rows of hashes that are sent to every executor at most, about 50 MB.
 BROADCAST_ROWS = 1_000_000
+#: Numbers that count the texts of each shingle; shingles of the same slot count together.
+SLOTS = 1 << 20
 #: Texts that one task compares with the same text at most, on average.
 MEMBERS = 5_000
 
@@ -163,9 +165,9 @@ def verified(pairs: DataFrame, rows: DataFrame, firsts: DataFrame, similarity: f
     return sent.select("home", "node", "text").mapInArrow(compared, "a long, b long").distinct()
 
 
-def grouped_members(buckets: DataFrame, links: DataFrame) -> DataFrame:
+def grouped_members(buckets: DataFrame, components: DataFrame) -> DataFrame:
     """``key``, ``node`` and ``group`` of the members of buckets that hold more than one group."""
-    groups = connected_components(links).select("node", F.col("component").alias("group"))
+    groups = components.withColumnRenamed("component", "group")
     members = buckets.select("key", "node").union(buckets.select("key", "first")).distinct()
     members = members.join(groups, "node", "left").select("key", "node", F.coalesce("group", "node").alias("group"))
     split = members.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least <> most")
@@ -178,24 +180,42 @@ def rare_shingle_pairs(left: DataFrame, signed: DataFrame, rows: DataFrame, firs
 
     Sets of n shingles that are similar enough share at least ``similarity * n``
     of them, so one is among the others and one more, in any order common to all.
-    Behind the first that two sets share, both must hold enough others.
+    The order here is by how many texts have shingles of the same slot, so that
+    what is sent to the tasks has one size for any table.  Behind the first that
+    two sets share, both must hold enough others.
     """
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(SLOTS, np.int64)
         for batch in slices_by_bytes(batches, "text", SLICE_BYTES):
-            sets = shingle_sets(batch.column("text"), shingle_words)
-            sizes = np.array([len(s) for s in sets], np.int64)
-            repeated = lambda name: pa.array(np.repeat(batch.column(name).to_numpy(), sizes))
-            yield pa.record_batch([repeated("node"), repeated("group"), pa.array(np.repeat(sizes, sizes)),
-                                   pa.array(np.concatenate(sets).view(np.int64))], ["node", "group", "size", "shingle"])
-
-    texts = with_texts(rows, left.join(firsts, "node").checkpoint()).select("node", "group", "text")
-    found = texts.mapInArrow(shingles, "node long, group long, size long, shingle long").distinct()
-    found = found.join(found.groupBy("shingle").agg(F.count("*").alias("texts")), "shingle")
-    rank = F.row_number().over(Window.partitionBy("node").orderBy("texts", "shingle"))
-    rare = found.withColumn("rank", rank).where((F.col("rank") <= F.col("size") - F.ceil(F.col("size") * similarity - 1e-6) + 1)
-                                                & (F.col("texts") > 1))
+            for own in shingle_sets(batch.column("text"), shingle_words):
+                seen[own % np.uint64(SLOTS)] += 1
+        at = np.flatnonzero(seen)
+        yield pa.record_batch([pa.array(at.astype(np.int32)), pa.array(seen[at])], ["slot", "texts"])
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = counts.value
+        for batch in slices_by_bytes(batches, "text", SLICE_BYTES):
+            kept, sizes, behind = [], [], []
+            for own in shingle_sets(batch.column("text"), shingle_words):
+                uses = texts[own % np.uint64(SLOTS)]
+                first = np.lexsort((own, uses))[:len(own) - int(np.ceil(len(own) * similarity - 1e-6)) + 1]
+                shared = uses[first] > 1
+                kept.append(own[first[shared]])
+                sizes.append(len(own))
+                behind.append(len(own) - 1 - np.flatnonzero(shared))
+            lengths = [len(k) for k in kept]
+            columns = [batch.column(c).take(pa.array(np.repeat(np.arange(len(lengths)), lengths))) for c in ("node", "group", "bits")]
+            yield pa.record_batch([pa.array(np.concatenate(kept).view(np.int64)), *columns, pa.array(np.repeat(np.array(sizes, np.int64), lengths)),
+                                   pa.array(np.concatenate(behind).astype(np.int64))], ["shingle", "node", "group", "bits", "size", "behind"])
+
+    spark = rows.sparkSession
     bits = signed.join(left, "node", "left_semi").select("node", F.struct("low", "high").alias("bits")).dropDuplicates(["node"])
-    rare = written(rare.join(bits, "node").select("shingle", "node", "group", "size", (F.col("size") - F.col("rank")).alias("behind"), "bits"))
+    texts = with_texts(rows, left.join(firsts, "node").join(bits, "node").checkpoint()).select("node", "group", "bits", "text")
+    found = texts.select("text").mapInArrow(slots, "slot int, texts long").groupBy("slot").agg(F.sum("texts").alias("texts")).toArrow()
+    dense = np.zeros(SLOTS, np.int64)
+    dense[found.column("slot").to_numpy()] = found.column("texts").to_numpy()
+    counts = spark.sparkContext.broadcast(dense)
+    rare = written(texts.mapInArrow(rarest, "shingle long, node long, group long, bits struct<low: long, high: long>, size long, behind long"))
     other = rare.select("shingle", F.col("node").alias("b"), *[F.col(c).alias(f"{c}_b") for c in ("group", "size", "behind", "bits")])
     near = (F.col("node") < F.col("b")) & (F.col("group") != F.col("group_b"))
     near &= 1 + F.least("behind", "behind_b") >= (F.col("size") + F.col("size_b")) * (similarity / (1 + similarity)) - 1e-6
@@ -226,9 +246,9 @@ def near_copy_groups(documents: DataFrame, similarity: float = LEAST_SIMILARITY,
     pairs = buckets.select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     # One partner is enough for most texts; what it does not link is left to the next turns.
     pairs = may_be_close(pairs, signed, similarity).groupBy("b").agg(F.min("a").alias("a")).select("a", "b").checkpoint()
-    links = verified(pairs, rows, firsts, similarity, shingle_words).checkpoint()
+    components = connected_components(verified(pairs, rows, firsts, similarity, shingle_words))
     for turn in range(1, TURNS + 1):
-        apart = grouped_members(buckets, links).checkpoint()
+        apart = grouped_members(buckets, components).checkpoint()
         if apart.isEmpty():
             break
         if turn < TURNS:  # the member of each bucket that meets most others in all of its buckets
@@ -238,9 +258,10 @@ def near_copy_groups(documents: DataFrame, similarity: float = LEAST_SIMILARITY,
         else:
             pairs = rare_shingle_pairs(apart.select("node", "group").distinct(), signed, rows, firsts, similarity, shingle_words)
         pairs = may_be_close(pairs, signed, similarity).checkpoint()
-        links = links.union(verified(pairs, rows, firsts, similarity, shingle_words)).checkpoint()
+        links = verified(pairs, rows, firsts, similarity, shingle_words).checkpoint()
+        if not links.isEmpty():
+            components = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
 
-    component = connected_components(links)
-    placed = signed.select("id", "node").join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = signed.select("id", "node").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     named = placed.groupBy("component").agg(F.min("id").alias("component_id"))
     return placed.join(named, "component").select(F.col("id").alias(id_column), F.col("node").alias("text_hash"), "component_id")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailvec.config import checkpoint_root, output_root
-from trailvec.operators import training as tr
+from trailvec.operators import next_reads as nr, training as tr
 from trailvec.jobs.history import cut_lineage, stages as history_stages_of
 from trailvec.operators.block_training import train_in_blocks
 from trailvec.operators.vectors import latest_vectors
@@ -101,6 +102,24 @@ def refresh_vectors(spark: SparkSession, data_dir: str, corpus: str = CORPUS, di
         "token", F.coalesce("count", F.lit(0)).alias("count"), F.col("old").isNull().alias("is_new"), F.coalesce("vector", "old").alias("vector"))
 
 
+def evaluate_vector_sizes(spark: SparkSession, data_dir: str, corpus: str = CORPUS, dims: tuple[int, ...] = (50, 100, 300), n: int = 10,
+                          epochs: int = 10) -> DataFrame:
+    """How often vectors of each size find a session's last read, which they were not trained on.
+
+    Dimension 0 always guesses the most frequent tokens.
+    """
+    checkpoint_root(spark)
+    sessions = read_corpus(spark, data_dir, corpus).select("tokens")
+    training = nr.without_last_read(sessions).checkpoint()
+    vocab = tr.build_vocabulary(training).checkpoint()
+    questions = nr.next_read_questions(sessions, vocab).checkpoint()
+    rows = [nr.hit_counts(questions, nr.answered_by_popularity(questions, vocab, n), 0)]
+    for dim in dims:
+        vectors = train_in_blocks(training, dim, epochs=epochs, vocab=vocab)
+        rows.append(nr.hit_counts(questions, nr.answered_by_vectors(questions, vectors, n), dim).checkpoint())
+    return reduce(DataFrame.union, rows)
+
+
 def run_key(sessions: DataFrame, *settings: object) -> str:
     """Names a training run by its settings and by what its corpus holds, so that a new corpus starts a new run."""
     content = sessions.agg(F.count("*"), F.sum(F.xxhash64("tokens").cast("decimal(38,0)"))).first()

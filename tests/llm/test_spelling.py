@@ -40,6 +40,13 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, block):
     assert found == expected_groups(words, 4, 2)
 
 
+def test_words_of_a_large_group_meet_once(spark):
+    """All words with one beginning and two free letters: each is near the 50 that differ in one of the two."""
+    words = ["begin" + a + b for a, b in itertools.product("abcdefghijklmnopqrstuvwxyz", repeat=2)]
+    found = group_spellings(spark.createDataFrame([(w,) for w in words * 3], "word string"))
+    assert {(r.n, r.n_near, r.form) for r in found.collect()} == {(3, 50, None)}
+
+
 def test_every_pair_belongs_to_one_segment():
     words = np.array(["".join(w) for k in (3, 4, 5) for w in itertools.product("ab", repeat=k)])
     for longer in (4, 5):

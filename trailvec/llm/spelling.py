@@ -43,11 +43,12 @@ def shared_rests(segments: int) -> Column:
 
 
 def tiles_of(words: DataFrame, segments: int, block: int) -> DataFrame:
-    """``longer``, ``segment``, ``crossed`` and ``members`` of every tile.
+    """``longer``, ``segment``, ``first``, ``crossed`` and ``members`` of every tile.
 
     A member has its ``word``, its number of occurrences ``n``, and ``low``:
     whether it stands on the first side of a tile that is ``crossed``, one that
-    compares two blocks.
+    compares two blocks.  ``first`` is the number of the first side's block
+    within its group.
     """
     keyed = words.select("word", "n", F.inline(shared_rests(segments)))
     groups = (keyed.groupBy("rest").agg(F.count("*").alias("size"), F.max(F.length("word") == F.col("longer")).alias("long"))
@@ -57,7 +58,7 @@ def tiles_of(words: DataFrame, segments: int, block: int) -> DataFrame:
     first, second = F.least("own", "other"), F.greatest("own", "other")
     member = F.struct("word", "n", (F.col("own") == first).alias("low"))
     return (placed.groupBy("longer", "segment", "rest", first.alias("first"), second.alias("second"))
-            .agg(F.collect_list(member).alias("members")).select("longer", "segment", (F.col("first") != F.col("second")).alias("crossed"), "members"))
+            .agg(F.collect_list(member).alias("members")).select("longer", "segment", "first", (F.col("first") != F.col("second")).alias("crossed"), "members"))
 
 
 def code_points(words: np.ndarray, width: int) -> np.ndarray:
@@ -108,7 +109,7 @@ def compared_tiles(segments: int, block: int):
             members = lists.flatten()
             words, n, low = (members.field(i).to_numpy(zero_copy_only=False) for i in range(3))
             starts, sizes = ends[:-1] - ends[0], np.diff(ends)
-            longer, segment, crossed = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("longer", "segment", "crossed"))
+            longer, segment, first, crossed = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("longer", "segment", "first", "crossed"))
 
             def partners(rows: np.ndarray, cross: bool) -> Iterator[pa.RecordBatch]:
                 length, i = int(longer[rows[0]]), int(segment[rows[0]])
@@ -123,10 +124,11 @@ def compared_tiles(segments: int, block: int):
             for row in np.flatnonzero(crossed):
                 yield from partners(np.array([row]), True)
             # Small groups of one length and segment share a tile: words of different groups never are one edit apart in it.
+            # Blocks of one group do not share one, as their words meet in a crossed tile.
             plain = np.flatnonzero(~crossed)
-            plain = plain[np.lexsort((segment[plain], longer[plain]))]
+            plain = plain[np.lexsort((first[plain], segment[plain], longer[plain]))]
             before = np.cumsum(sizes[plain]) - sizes[plain]
-            tile = np.stack([longer[plain], segment[plain], before // block])
+            tile = np.stack([longer[plain], segment[plain], first[plain], before // block])
             for rows in np.split(plain, np.flatnonzero((np.diff(tile) != 0).any(axis=0)) + 1) if len(plain) else []:
                 yield from partners(rows, False)
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trailvec.operators import training as tr
-from trailvec.operators.block_training import train_in_blocks, window_pairs
+from trailvec.operators.block_training import number_of_blocks, train_in_blocks, window_pairs
 from trailvec.operators.evaluation import cooccurrence_margin, neighbour_agreement
 from trailvec.operators.word2vec import train_negative_sampling, train_word2vec
 
@@ -56,6 +56,12 @@ def test_training_in_blocks_is_repeatable(planted):
     assert train_in_blocks(planted, min_count=10 ** 6).count() == 0
 
 
+def test_rounds_do_not_grow_with_the_corpus():
+    assert number_of_blocks(300, 40_000) == 1
+    assert number_of_blocks(30_000, 4_000_000) == number_of_blocks(180_000, 24_000_000) == 12
+    assert number_of_blocks(2_000_000, 10 ** 9) == 20
+
+
 def test_pairs_lie_within_their_session_and_window():
     import numpy as np
 

@@ -164,7 +164,8 @@ def build_release(spark: SparkSession, data_dir: str, release: str = "r1", langs
     for lang in langs:
         corpus = sessions_from_log(active, lang).checkpoint(eager=True)
         write_corpus_text(corpus, corpus_path(spark, release, lang))
-        vocab = tr.build_vocabulary(corpus, token_min_count)
+        vocab = tr.build_vocabulary(corpus, token_min_count).checkpoint()
+        encoded = encoded_corpus(corpus, vocab) if trainer == "blocks" else None
         for dim in dims:
             if trainer == "negative_sampling":
                 key = run_key(corpus, min_count, token_min_count, epochs)
@@ -172,7 +173,7 @@ def build_release(spark: SparkSession, data_dir: str, release: str = "r1", langs
                 vectors, _ = train_negative_sampling(corpus, state, dim=dim, min_count=token_min_count,
                                                      epochs=epochs)
             elif trainer == "blocks":
-                vectors = train_in_blocks(corpus, dim, epochs=epochs, vocab=vocab)
+                vectors = train_in_blocks(corpus, dim, epochs=epochs, vocab=vocab, encoded=encoded)
             else:
                 vectors = train_word2vec(corpus, dim, min_count=token_min_count, epochs=epochs, vocab=vocab)
             vectors = vectors.checkpoint(eager=True)

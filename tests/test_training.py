@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from trailvec.operators import training as tr
 from trailvec.operators.block_training import number_of_blocks, train_in_blocks, window_pairs
 from trailvec.operators.evaluation import cooccurrence_margin, neighbour_agreement
-from trailvec.operators.word2vec import train_negative_sampling, train_word2vec
+from trailvec.operators.word2vec import initial_vectors, sgd_step, train_negative_sampling, train_word2vec
 
 TOPICS = [[f"t{t}w{w}" for w in range(10)] for t in range(4)]
 TOPIC_OF = {w: t for t, words in enumerate(TOPICS) for w in words}
@@ -120,6 +120,30 @@ def test_negative_sampling_loss_falls_and_resumes(spark, planted, tmp_path):
     assert all(max(abs(x - y) for x, y in zip(a[k], b[k])) < 1e-9 for k in a)
 
 
+def test_a_step_adds_up_gradients_by_token(spark):
+    """One step against a loop over examples made up for the test; no row is kept for an example."""
+    import numpy as np
+
+    rnd = random.Random(2)
+    vocab = spark.createDataFrame([(f"w{i}", i) for i in range(9)], "token string, rank long")
+    state = initial_vectors(vocab, 4, 1).checkpoint()
+    rows = [(f"w{rnd.randrange(7)}", f"w{rnd.randrange(9)}", rnd.randrange(2), rnd.choice([0.5, 1.0])) for _ in range(3000)]
+    old = {r.token: (np.array(r.win), np.array(r.wout)) for r in state.collect()}
+    change, expected_loss = {t: [np.zeros(4), np.zeros(4)] for t in old}, 0.0
+    for centre, context, label, weight in rows:
+        u, v = old[centre][0], old[context][1]
+        chance = 1 / (1 + np.exp(-u @ v))
+        change[centre][0] += (label - chance) * weight * v
+        change[context][1] += (label - chance) * weight * u
+        expected_loss -= weight * np.log(chance if label else 1 - chance)
+    new, loss, kept = sgd_step(state, spark.createDataFrame(rows, "center string, context string, label int, weight double"), 0.01)
+    for r in new.collect():
+        assert np.allclose(r.win, old[r.token][0] + 0.01 * change[r.token][0]) and np.allclose(r.wout, old[r.token][1] + 0.01 * change[r.token][1])
+    assert np.isclose(loss.first().loss, expected_loss) and loss.first().pairs == sum(r[2] for r in rows)
+    assert kept.count() == 7 + 9 + 1
+    kept.unpersist()
+
+
 def test_vocabulary_counts_and_ranks(spark, planted):
     counts = Counter(t for r in planted.collect() for t in r.tokens)
     vocab = tr.build_vocabulary(planted, 5).orderBy("rank").collect()

@@ -1,6 +1,7 @@
 """Recommendations and lost titles on rows made up for the test."""
 
 from trailvec.operators.lost_titles import lost_titles
+from trailvec.operators.neighbours import rank_pairs, score_pairs
 from trailvec.operators.recommend import recommend_for_sessions
 
 REDIRECT = "lang string, rd_from_page_title string, rd_to_page_title string"
@@ -14,6 +15,19 @@ def test_a_read_item_with_many_titles_leaves_room(spark):
     assert [(r.tokens, r["rank"], r.title, round(r.score, 9)) for r in found] == [(["Read_3"], 1, "Near_a", 0.8)]
 
 
+def test_a_block_returns_no_more_than_the_best(spark):
+    """Of many equal vectors only the first keys and the query itself come back, and none that the query leaves out."""
+    rows = spark.createDataFrame([(f"k{i:02}", [0.6, 0.8]) for i in range(30)], "key string, vec array<double>")
+    pairs = score_pairs(rows, rows, 0.5, keep_top=3)
+    assert pairs.count() == 3 * 3 + 27 * 4
+    best = {(r.query, r["rank"]): r.neighbor for r in rank_pairs(pairs, 2, 1).collect()}
+    assert best["k00", 1] == "k01" and best["k20", 1] == "k00" and best["k20", 2] == "k01"
+    asked = spark.createDataFrame([("k00 k01", [0.6, 0.8], ["k00", "k01", "elsewhere"]), ("none", [0.6, 0.8], [])],
+                                  "key string, vec array<double>, without array<string>")
+    found = {(r.query, r.neighbor) for r in score_pairs(asked, rows, 0.5, keep_top=2).collect()}
+    assert found == {("k00 k01", "k02"), ("k00 k01", "k03"), ("none", "k00"), ("none", "k01")}
+
+
 def test_why_titles_are_lost(spark):
     views = [("en", t) for t in ("A", "A", "Item", "Loop", "End", "Self")] + [(None, "A")]
     redirects = [("en", "A", "B"), ("en", "B", "C"), ("en", "C", "D"), ("en", "D", "Item"), ("en", "Loop", "L2"), ("en", "L2", "L3"),

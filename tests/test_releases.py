@@ -1,6 +1,7 @@
 """Jobs that chain the stages of a release, and topics of vectors."""
 
 from collections import Counter
+from threading import Barrier
 
 import numpy as np
 
@@ -25,6 +26,20 @@ def test_each_day_is_a_release_of_its_own(spark, sf01):
     assert alone == Counter({key: n for key, n in rows.items() if key[0] == "2026-03-04"})
 
 
+def test_days_run_at_the_same_time(spark, monkeypatch):
+    """Each day waits for the other one before it starts; the history is made up for the test."""
+    both = Barrier(2, timeout=60)
+
+    def histories(spark, data_dir, day, *_):
+        both.wait()
+        line = "||".join(f"ts|{day} 10:0{i}:00|id|Q{i}|title|T{i}|lang|en" for i in (1, 2))
+        return spark.createDataFrame([(line, 2)], "requests string, n_requests long")
+
+    monkeypatch.setattr(releases, "build_histories", histories)
+    found = releases.daily_releases(spark, "", "2026-04-01", "2026-04-02", langs=("en",))
+    assert sorted(tuple(r) for r in found.collect()) == [(day, "en", ["T1", "T2"]) for day in ("2026-04-01", "2026-04-02")]
+
+
 def test_similar_titles_of_a_release(spark, sf01):
     found = releases.release_similar_titles(spark, sf01, release="near", dim=20, min_count=10).collect()
     scores = {(r.corpus, r.query_title, r.title): r.score for r in found}

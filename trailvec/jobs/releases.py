@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,9 @@ from trailvec.sources.stages import write_stage
 from trailvec.sources.tables import read_table
 from trailvec.sources.vector_files import read_vectors_text
 
+#: Days whose jobs run at the same time: a day's many short stages leave cores idle.
+DAYS_AT_ONCE = 3
+
 
 def daily_releases(spark: SparkSession, data_dir: str, start: str = START, stop: str = STOP, min_count: int = 1,
                    langs: tuple[str, ...] = (ss.ALL_LANGS, "en")) -> DataFrame:
@@ -31,8 +36,9 @@ def daily_releases(spark: SparkSession, data_dir: str, start: str = START, stop:
     """
     first, last = date.fromisoformat(start), date.fromisoformat(stop)
     days = [str(first + timedelta(n)) for n in range((last - first).days + 1)]
-    parts = []
-    for day in days:
+    checkpoint_root(spark)
+
+    def released(day: str) -> DataFrame:
         histories = build_histories(spark, data_dir, day, day, day, min_count)
         of_langs = [sessions_from_packed(histories.select("requests"), lang).select(F.lit(lang).alias("lang"), "tokens")
                     for lang in langs]
@@ -42,7 +48,10 @@ def daily_releases(spark: SparkSession, data_dir: str, start: str = START, stop:
         written = write_stage(spark, sessions, day, "sessions", partition_by=["lang"])
         for lang in langs:
             write_corpus(written.where(F.col("lang") == lang), corpus_path(spark, day, lang))
-        parts.append(written.select(F.lit(day).alias("release"), "lang", "tokens"))
+        return written.select(F.lit(day).alias("release"), "lang", "tokens")
+
+    with ThreadPool(DAYS_AT_ONCE) as pool:
+        parts = pool.map(inheritable_thread_target(spark)(released), days, chunksize=1)
     if not parts:
         return spark.createDataFrame([], "release string, lang string, tokens array<string>")
     table = parts[0]

@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import random
 import re
+import uuid
 
 import numpy as np
 import pyarrow as pa
@@ -74,6 +75,24 @@ def test_components_of_random_graphs(spark):
     assert len(found) == len(nodes)
 
 
+def stages_of(spark, work) -> int:
+    """Stages that ran while ``work`` was done; each writes files in every one of its tasks."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counted")
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds}
+    return sum(1 for s in stages if (info := tracker.getStageInfo(s)) and info.numCompletedTasks)
+
+
+def test_components_take_few_stages(spark):
+    links = spark.createDataFrame([(i, i // 3) for i in range(1, 200)], "a long, b long")
+    assert stages_of(spark, lambda: connected_components(links).collect()) <= 32
+
+
 def test_near_duplicates_of_odd_rows(documents):
     found = {(r.doc_id, r.component_id) for r in near_duplicates(documents).collect()}
     assert {(0, 0), (1, 0), (2, 0), (3, 3), (4, 3), (5, 3), (9, 9)} <= found

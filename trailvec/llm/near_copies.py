@@ -37,7 +37,7 @@ TURNS = 2
 BROADCAST_ROWS = 1_000_000
 #: Numbers that count the texts of each shingle; shingles of the same slot count together.
 SLOTS = 1 << 20
-#: Texts that one task compares with the same text at most, on average.
+#: Texts that one task compares with the same text at most.
 MEMBERS = 5_000
 
 
@@ -93,7 +93,7 @@ def signed_texts(rows: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def shared_buckets(signed: DataFrame) -> DataFrame:
-    """``key``, ``node`` and ``first`` for every member of a bucket but its first one."""
+    """``key``, ``node`` and ``first``, the bucket's least node, for every member of a bucket that holds more than one text."""
     def each_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:  # copies within a batch are sent once
             nodes, at = np.unique(batch.column("node").to_numpy(), return_index=True)
@@ -101,8 +101,9 @@ def shared_buckets(signed: DataFrame) -> DataFrame:
             yield pa.record_batch([keys, pa.array(np.repeat(nodes, len(keys) // max(len(nodes), 1)))], ["key", "node"])
 
     keyed = signed.select("node", "keys").mapInArrow(each_once, "key long, node long")
-    in_order = Window.partitionBy("key").orderBy("node")  # its frame ends at each row, so no bucket is held in memory
-    return keyed.withColumn("first", F.first("node").over(in_order)).where("node <> first").distinct()
+    bucket = Window.partitionBy("key")
+    ends = keyed.select("key", "node", F.min("node").over(bucket).alias("first"), F.max("node").over(bucket).alias("last"))
+    return ends.where("first <> last").select("key", "node", "first").distinct()
 
 
 def bits_allow(similarity: float, a: str, b: str) -> Column:
@@ -111,12 +112,10 @@ def bits_allow(similarity: float, a: str, b: str) -> Column:
     return differing <= most_differing_bits(similarity)
 
 
-def may_be_close(pairs: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
+def may_be_close(pairs: DataFrame, firsts: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``a``, ``b`` whose last bits leave room for that similarity."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    bits = signed.select("node", "low", "high").join(ends, "node", "left_semi").dropDuplicates(["node"])
     for end in ("a", "b"):
-        pairs = pairs.join(bits.select(F.col("node").alias(end), F.struct("low", "high").alias(f"bits_{end}")), end)
+        pairs = pairs.join(firsts.select(F.col("node").alias(end), F.struct("low", "high").alias(f"bits_{end}")), end)
     return pairs.where(bits_allow(similarity, "bits_a", "bits_b")).select("a", "b")
 
 
@@ -157,21 +156,22 @@ def verified(pairs: DataFrame, rows: DataFrame, firsts: DataFrame, similarity: f
                     b.append(node)
             yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    slots = pairs.groupBy("a").agg(F.ceil(F.count("*") / MEMBERS).alias("slots"))
-    placed = pairs.join(slots, "a").select(F.col("a").alias("home"), F.pmod("b", "slots").alias("slot"), F.col("b").alias("node"))
-    hosts = placed.select("home", "slot", F.col("home").alias("node")).distinct()
-    wanted = placed.union(hosts).join(firsts, "node").checkpoint()
+    place = F.row_number().over(Window.partitionBy("a").orderBy("b")) - 1
+    # The first of the texts that a task compares with ``a`` brings ``a`` along.
+    nodes = F.when(F.col("place") % MEMBERS == 0, F.array("b", "a")).otherwise(F.array("b"))
+    placed = pairs.withColumn("place", place).select(F.col("a").alias("home"), F.floor(F.col("place") / MEMBERS).alias("slot"), F.explode(nodes).alias("node"))
+    wanted = placed.join(firsts.select("node", "first_id"), "node").checkpoint()
     sent = with_texts(rows, wanted).repartition("home", "slot").sortWithinPartitions("home", "slot", F.col("node") != F.col("home"))
-    return sent.select("home", "node", "text").mapInArrow(compared, "a long, b long").distinct()
+    return sent.select("home", "node", "text").mapInArrow(compared, "a long, b long")
 
 
 def grouped_members(buckets: DataFrame, components: DataFrame) -> DataFrame:
-    """``key``, ``node`` and ``group`` of the members of buckets that hold more than one group."""
+    """``key``, ``node``, ``group`` and the number of ``members`` for the members of buckets that hold more than one group."""
     groups = components.withColumnRenamed("component", "group")
-    members = buckets.select("key", "node").union(buckets.select("key", "first")).distinct()
-    members = members.join(groups, "node", "left").select("key", "node", F.coalesce("group", "node").alias("group"))
-    split = members.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least <> most")
-    return members.join(split.select("key"), "key")
+    members = buckets.join(groups, "node", "left").select("key", "node", F.coalesce("group", "node").alias("group"))
+    bucket = Window.partitionBy("key")
+    counted = members.select("*", F.count("*").over(bucket).alias("members"), F.min("group").over(bucket).alias("least"), F.max("group").over(bucket).alias("most"))
+    return counted.where("least <> most").drop("least", "most")
 
 
 def rare_shingle_pairs(left: DataFrame, signed: DataFrame, rows: DataFrame, firsts: DataFrame, similarity: float,
@@ -239,25 +239,26 @@ def near_copy_groups(documents: DataFrame, similarity: float = LEAST_SIMILARITY,
     rows = rows.withColumn("node", F.xxhash64("text"))
     signed = written(signed_texts(rows, shingle_words))
     buckets = written(shared_buckets(signed))
-    in_buckets = buckets.select("node").union(buckets.select("first")).distinct()
-    # One document of each text, whose text is read again.
-    firsts = written(signed.select("node", "id").join(in_buckets, "node", "left_semi").groupBy("node").agg(F.min("id").alias("first_id")))
+    # One document of each text, whose text is read again, and the text's last bits.
+    firsts = signed.select("node", "id", "low", "high").join(buckets.select("node").distinct(), "node", "left_semi")
+    firsts = written(firsts.groupBy("node").agg(F.min("id").alias("first_id"), F.min("low").alias("low"), F.min("high").alias("high")))
 
-    pairs = buckets.select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+    pairs = buckets.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     # One partner is enough for most texts; what it does not link is left to the next turns.
-    pairs = may_be_close(pairs, signed, similarity).groupBy("b").agg(F.min("a").alias("a")).select("a", "b").checkpoint()
+    pairs = may_be_close(pairs, firsts, similarity).groupBy("b").agg(F.min("a").alias("a")).select("a", "b").checkpoint()
     components = connected_components(verified(pairs, rows, firsts, similarity, shingle_words))
     for turn in range(1, TURNS + 1):
         apart = grouped_members(buckets, components).checkpoint()
         if apart.isEmpty():
             break
         if turn < TURNS:  # the member of each bucket that meets most others in all of its buckets
-            met = apart.join(apart.groupBy("key").agg(F.count("*").alias("members")), "key").groupBy("node").agg(F.sum("members").alias("met"))
-            hosts = apart.join(met, "node").groupBy("key").agg(F.max_by(F.struct("node", "group"), F.struct("met", "node")).alias("host"))
-            pairs = apart.join(hosts, "key").where("group <> host.group").select(F.col("host.node").alias("a"), F.col("node").alias("b")).distinct()
+            met = apart.withColumn("met", F.sum("members").over(Window.partitionBy("node")))
+            hosts = met.withColumn("host", F.max(F.struct("met", "node", "group")).over(Window.partitionBy("key")))
+            pairs = hosts.where("group <> host.group").select(F.col("host.node").alias("a"), F.col("node").alias("b")).distinct()
         else:
-            pairs = rare_shingle_pairs(apart.select("node", "group").distinct(), signed, rows, firsts, similarity, shingle_words)
-        pairs = may_be_close(pairs, signed, similarity).checkpoint()
+            pairs = rare_shingle_pairs(apart.select("node", "group").distinct(), firsts, rows, firsts.select("node", "first_id"),
+                                       similarity, shingle_words)
+        pairs = may_be_close(pairs, firsts, similarity).checkpoint()
         links = verified(pairs, rows, firsts, similarity, shingle_words).checkpoint()
         if not links.isEmpty():
             components = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))

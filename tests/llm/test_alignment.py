@@ -70,6 +70,20 @@ def test_alignment_equals_loops(spark, documents, vocabulary, at_once):
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
+@pytest.mark.parametrize("at_once", [10 ** 6, 20])
+def test_every_text_is_read_and_aligned_once(spark, vocabulary, at_once):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.createDataFrame([(i, f"text number {i} of some") for i in range(40)], "doc_id long, text string")
+    found = align_tokenizers(rows.mapInArrow(counted, rows.schema), vocabulary(BYTES), vocabulary(PIECES), pairs_at_once=at_once)
+    assert len(found.collect()) == read.value == 40
+
+
 def test_alignment_of_no_documents(documents, vocabulary):
     assert align_tokenizers(documents.limit(0), vocabulary(BYTES), vocabulary(PIECES)).count() == 0
 

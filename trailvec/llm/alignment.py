@@ -1,10 +1,10 @@
 """Aligns the tokens of two tokenizers in every text, and counts which ids stand for each other.
 
 Both tokenizers cut the same bytes, so tokens are linked where their byte ranges
-overlap.  A first pass over the texts finds all pairs of linked ids, with the
-texts that hold each.  The distinct pairs get a minimal perfect hash; vectors of
-counts indexed by it are summed in a tree.  A second pass aligns the texts again
-and looks their links up.
+overlap.  Every text is encoded and aligned once, and its distinct pairs of linked
+ids are kept in a checkpoint.  From there the texts that hold each pair are
+counted: the distinct pairs get a minimal perfect hash, and vectors of counts
+indexed by it are summed in a tree.  At last the kept pairs are looked up.
 """
 
 from __future__ import annotations
@@ -143,27 +143,57 @@ def summed(pairs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return distinct, np.bincount(at, weights=counts, minlength=len(distinct)).astype(np.int64)
 
 
-def linked_pairs(texts: DataFrame, tokenizers: Tokenizers) -> DataFrame:
+def packed_links(found: Aligned, tokenizers: Tokenizers) -> tuple[np.ndarray, pa.Array]:
+    """How many distinct pairs each text has, and those pairs with their numbers of links, compressed."""
+    pieces_size = tokenizers.pieces_size
+    pairs = len(spellings(tokenizers)[0].lengths) * pieces_size
+    text = np.repeat(np.arange(len(found.n_links)), found.n_links)
+    distinct, times = np.unique(text * pairs + found.pairs(pieces_size), return_counts=True)
+    ends = np.searchsorted(distinct, np.arange(len(found.n_links) + 1) * pairs)
+    links = np.stack([distinct % pairs, times], axis=1).astype(np.int64)
+    packed = [pa.compress(links[i:j].tobytes(), "zstd", asbytes=True) if j > i else b"" for i, j in zip(ends, ends[1:])]
+    return np.diff(ends), pa.array(packed, pa.binary())
+
+
+def unpacked_links(rows: pa.RecordBatch) -> np.ndarray:
+    """The pairs of all texts behind each other, each beside its number of links in the text."""
+    sizes = rows.column("n_pairs").to_pylist()
+    parts = [pa.decompress(packed, 16 * n, "zstd", asbytes=True) for packed, n in zip(rows.column("links").to_pylist(), sizes) if n]
+    return np.frombuffer(b"".join(parts), np.int64).reshape(-1, 2)
+
+
+def aligned_texts(texts: DataFrame, tokenizers: Tokenizers) -> DataFrame:
+    """The alignment of every text beside its id, with its ``n_pairs`` distinct pairs packed in ``links``."""
+    names = ["id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "n_pairs", "links"]
+
+    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices_by_bytes(batches, "text", SLICE_BYTES):
+            found = Aligned(rows.column("text"), tokenizers)
+            n_pairs, links = packed_links(found, tokenizers)
+            numbers = [pa.array(n, pa.int64()) for n in (found.n_a, found.n_b, found.n_groups, found.n_links)]
+            yield pa.record_batch([rows.column("id"), *numbers, pa.array(found.digests(), pa.string()), pa.array(n_pairs, pa.int64()), links], names)
+
+    kinds = {"id": texts.schema["id"].dataType.simpleString(), "groups_sha256": "string", "links": "binary"}
+    return texts.mapInArrow(aligned, ", ".join(f"{name} {kinds.get(name, 'long')}" for name in names))
+
+
+def linked_pairs(aligned: DataFrame) -> DataFrame:
     """``pair`` and ``texts``, the number of texts that hold it: partial counts, several for a pair."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        base, pieces_size = len(spellings(tokenizers)[0].lengths), tokenizers.pieces_size
         pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
         def result() -> pa.RecordBatch:
             return pa.record_batch([pa.array(pairs), pa.array(counts)], ["pair", "texts"])
 
-        for rows in slices_by_bytes(batches, "text", SLICE_BYTES):
-            found = Aligned(rows.column("text"), tokenizers)
-            text = np.repeat(np.arange(len(found.n_links)), found.n_links)
-            once = np.unique(text * (base * pieces_size) + found.pairs(pieces_size)) % (base * pieces_size)
-            new, n = np.unique(once, return_counts=True)
+        for rows in slices_by_bytes(batches, "links", SLICE_BYTES):
+            new, n = np.unique(unpacked_links(rows)[:, 0], return_counts=True)
             pairs, counts = summed(np.concatenate([pairs, new]), np.concatenate([counts, n]))
             if len(pairs) > PAIRS_HELD:
                 yield result()
                 pairs, counts = pairs[:0], counts[:0]
         yield result()
 
-    return texts.mapInArrow(counted, "pair long, texts long")
+    return aligned.select("n_pairs", "links").mapInArrow(counted, "pair long, texts long")
 
 
 def table_of_counts(partial: DataFrame, distinct: DataFrame, vectors: int) -> PairTable:
@@ -184,30 +214,25 @@ def table_of_counts(partial: DataFrame, distinct: DataFrame, vectors: int) -> Pa
     return table
 
 
-def looked_up(texts: DataFrame, tokenizers: Tokenizers, table: PairTable) -> DataFrame:
-    """The alignment of every text, its links looked up in one table; links that the table lacks add nothing."""
-    pieces_size = tokenizers.pieces_size
+def looked_up(aligned: DataFrame, pieces_size: int, table: PairTable) -> DataFrame:
+    """The aligned texts with their links looked up in one table; links that the table lacks add nothing."""
     best = np.zeros(int(table.pairs.max(initial=0)) // pieces_size + 1, np.int64)
     np.maximum.at(best, table.pairs // pieces_size, table.counts)
-    shared = texts.sparkSession.sparkContext.broadcast((table, best))
+    shared = aligned.sparkSession.sparkContext.broadcast((table, best))
     names = ["id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
 
-    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, best = shared.value
-        for rows in slices_by_bytes(batches, "text", SLICE_BYTES):
-            found = Aligned(rows.column("text"), tokenizers)
-            pairs = found.pairs(pieces_size)
+        for rows in slices_by_bytes(batches, "links", SLICE_BYTES):
+            pairs, times = unpacked_links(rows).T
+            offsets = np.concatenate([[0], np.cumsum(rows.column("n_pairs").to_numpy())])
             counts = table.lookup(pairs)
             highest = (counts > 0) & (counts == best[np.minimum(pairs // pieces_size, len(best) - 1)])
-            numbers = [found.n_a, found.n_b, found.n_groups, found.n_links, ragged_sums(highest, found.link_offsets),
-                       ragged_sums(counts, found.link_offsets)]
-            yield pa.record_batch([rows.column("id"), *(pa.array(n, pa.int64()) for n in numbers), pa.array(found.digests(), pa.string()),
-                                   *([rows.column("text_key")] if "text_key" in rows.schema.names else [])],
-                                  names + ["text_key"] * ("text_key" in rows.schema.names))
+            sums = {"n_best": ragged_sums(times * highest, offsets), "count_sum": ragged_sums(times * counts, offsets)}
+            yield pa.record_batch([pa.array(sums[name], pa.int64()) if name in sums else rows.column(name) for name in names], names)
 
-    kinds = {"id": texts.schema["id"].dataType.simpleString(), "groups_sha256": "string"}
-    schema = [f"{name} {kinds.get(name, 'long')}" for name in names]
-    return texts.mapInArrow(aligned, ", ".join(schema + ["text_key string"] * ("text_key" in texts.columns)))
+    kinds = {"id": aligned.schema["id"].dataType.simpleString(), "groups_sha256": "string"}
+    return aligned.mapInArrow(counted, ", ".join(f"{name} {kinds.get(name, 'long')}" for name in names))
 
 
 def align_tokenizers(documents: DataFrame, bytes_path: str, pieces_path: str, id_column: str = "doc_id", text_column: str = "text",
@@ -230,24 +255,24 @@ def align_tokenizers(documents: DataFrame, bytes_path: str, pieces_path: str, id
     checkpoint_root(documents.sparkSession)
     tokenizers = Tokenizers(bytes_path, pieces_path)
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    partial = linked_pairs(texts, tokenizers).checkpoint()
+    aligned = aligned_texts(texts, tokenizers).checkpoint()
+    partial = linked_pairs(aligned).checkpoint()
     distinct = partial.select("pair").distinct().checkpoint()
     total = distinct.count()
     tables = max(-(-total // pairs_at_once), 1)
     # As many vectors as hold about the numbers that the partial counts have.
     vectors = partial.count() // max(total, 1) + 1
     if tables == 1:
-        return looked_up(texts, tokenizers, table_of_counts(partial, distinct, vectors)).withColumnRenamed("id", id_column)
-    keyed = texts.withColumn("text_key", F.md5(F.col("text").cast("binary")))
+        return looked_up(aligned, tokenizers.pieces_size, table_of_counts(partial, distinct, vectors)).withColumnRenamed("id", id_column)
     passes = None
     for number in range(tables):  # all pairs of one first id are in the same table
         own = F.pmod(F.floor(F.col("pair") / tokenizers.pieces_size), F.lit(tables)) == number
         table = table_of_counts(partial.where(own), distinct.where(own), vectors)
-        found = looked_up(keyed, tokenizers, table).withColumn("table", F.lit(number)).checkpoint()
+        found = looked_up(aligned, tokenizers.pieces_size, table).withColumn("table", F.lit(number)).checkpoint()
         passes = found if passes is None else passes.union(found)
-    # Rows that repeat have equal numbers in every pass.
+    # Rows with the same groups have the same links, so they have equal numbers in every pass.
     same = [c for c in passes.columns if c not in ("n_best", "count_sum", "table")]
     copies = F.count_if(F.col("table") == 0)
     whole = passes.groupBy(*same).agg(copies.alias("copies"), *[F.expr(f"sum({c}) div count_if(table = 0)").alias(c) for c in ("n_best", "count_sum")])
     rows = whole.select("*", F.explode(F.expr("sequence(1, cast(copies as int))")))
-    return rows.select([c for c in passes.columns if c not in ("text_key", "table")]).withColumnRenamed("id", id_column)
+    return rows.select([c for c in passes.columns if c != "table"]).withColumnRenamed("id", id_column)
